@@ -56,6 +56,15 @@ def full_window(value: Column, inputs: Iterable[str | Column], n: int) -> Column
     return F.when(cond, value)
 
 
+def exact_mean(c: str | Column, window: WindowSpec) -> Column:
+    """Mean over a window summed exactly as decimals, as a double.
+
+    Used where means are compared with each other: equal inputs give equal
+    means whatever the row order, so ties stay ties.
+    """
+    return F.avg(col(c).cast("decimal(38,18)")).over(window).cast("double")
+
+
 def div(a: str | Column, b: str | Column) -> Column:
     """Division that gives null instead of failing or returning infinity on zero."""
     return F.try_divide(col(a), col(b))

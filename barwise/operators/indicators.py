@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from barwise.functions.columns import (
     div,
+    exact_mean,
     full_window,
     is_first_row,
     running,
@@ -232,7 +233,7 @@ def rolling_quantile_flags(df: DataFrame, lookback: int = 52, low_q: float = 0.3
 def trend_alignment(df: DataFrame, periods=(21, 50, 100)) -> DataFrame:
     """Distance of close from three partial-window means and the order of the means."""
     s, m, l = periods
-    df = df.withColumns({f"__ta_ma_{n}": F.avg("close").over(trailing(n)) for n in periods})
+    df = df.withColumns({f"__ta_ma_{n}": exact_mean("close", trailing(n)) for n in periods})
     cols = {f"price_vs_ma_{n}": div(F.col("close"), F.col(f"__ta_ma_{n}")) - 1 for n in periods}
     cols["ma_alignment"] = F.lit(0.5) * F.signum(F.col(f"__ta_ma_{s}") - F.col(f"__ta_ma_{m}")) + F.lit(
         0.5

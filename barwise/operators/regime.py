@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barwise.functions.columns import SERIES, TS, series_window, trailing
+from barwise.functions.columns import SERIES, TS, exact_mean, full_window, series_window, trailing
 from barwise.operators import indicators as ind
 
 # Points of the full regime detector: (input, bull test, bear test, points).
@@ -33,7 +33,9 @@ def _pts(cond, points: int):
 
 def simple_regime_score(df: DataFrame) -> DataFrame:
     """``bull = 0.5 [close > sma_20] + 0.3 [sma_20 > sma_50] + 0.2 [rsi_14 > 50]``."""
-    df = ind.sma(df, full=(20, 50), partial=())
+    df = df.withColumns(
+        {f"sma_{n}": full_window(exact_mean("close", trailing(n)), ["close"], n) for n in (20, 50)}
+    )
     df = ind.rsi(df, periods=(14,), prefix="__sr_rsi")
     tenths = (
         _pts(F.col("close") > F.col("sma_20"), 5)
