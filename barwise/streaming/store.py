@@ -1,0 +1,136 @@
+"""A first-arrival store fed by a stream, with a lateness bound and a repair step.
+
+Rows arrive in delivery order; the first delivery of each key is kept and
+later copies or revisions never replace it. The store is a Parquet table
+partitioned by ``day`` (of the event time) and ``batch`` (the micro-batch
+that wrote the rows):
+
+* ``rows/day=D/batch=N``: first arrivals written by batch N.
+* ``late/batch=N``: rows of batch N older than the lateness bound.
+* ``progress/batch=N``: the greatest event time batch N saw.
+
+Each micro-batch overwrites only its own ``batch=N`` partitions, so a batch
+replayed after a failure rewrites the same files: restarts neither lose nor
+duplicate rows. On-time rows are checked only against the store's recent
+days (``day >= watermark``), which bounds the work per batch. Rows older than
+the watermark wait in ``late/`` until ``repair`` checks them against the
+whole store.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+REPAIR_BATCH = -1
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
+def read_if_any(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None while no rows were ever written there."""
+    if not _exists(spark, path):
+        return None
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        return None
+
+
+def _overwrite_partitions(df: DataFrame, path: str, partitions: list[str]) -> None:
+    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partitions).parquet(path))
+
+
+@dataclass(frozen=True)
+class ArrivalStore:
+    root: str
+    keys: tuple[str, ...]
+    order: tuple[str, ...]
+    event_time: str = "ts"
+    lateness_seconds: int = 72 * 3600
+
+    @property
+    def rows_path(self) -> str:
+        return f"{self.root}/rows"
+
+    def _read(self, spark: SparkSession, sub: str) -> DataFrame | None:
+        return read_if_any(spark, f"{self.root}/{sub}")
+
+    def watermark(self, spark: SparkSession, before_batch: int) -> int | None:
+        """Greatest event time of earlier batches minus the lateness bound (epoch microseconds), or None."""
+        progress = self._read(spark, "progress")
+        if progress is None:
+            return None
+        row = progress.filter(F.col("batch") < before_batch).agg(F.max("max_us").alias("m")).collect()[0]
+        if row.m is None:
+            return None
+        return int(row.m) - self.lateness_seconds * 1_000_000
+
+    def _first(self, rows: DataFrame) -> DataFrame:
+        order = F.struct(*[F.col(c) for c in self.order])
+        cols = [c for c in rows.columns if c not in self.keys]
+        return rows.groupBy(*self.keys).agg(*[F.min_by(c, order).alias(c) for c in cols])
+
+    def ingest(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """Write batch ``batch_id``'s first arrivals; return them (read back from the store)."""
+        spark = batch.sparkSession
+        batch = batch.persist()
+        try:
+            stats = batch.agg(F.max(F.unix_micros(self.event_time)).alias("max_us")).withColumn(
+                "batch", F.lit(batch_id)
+            )
+            _overwrite_partitions(stats, f"{self.root}/progress", ["batch"])
+            wm = self.watermark(spark, batch_id)
+            first = self._first(batch).withColumn("day", F.to_date(self.event_time))
+            if wm is None:
+                on_time, late = first, first.limit(0)
+            else:
+                cut = F.timestamp_micros(F.lit(wm))
+                on_time, late = first.filter(F.col(self.event_time) >= cut), first.filter(
+                    F.col(self.event_time) < cut
+                )
+            stored = self._read(spark, "rows")
+            if stored is not None:
+                recent = stored.filter(F.col("batch") < batch_id)
+                if wm is not None:
+                    recent = recent.filter(F.col("day") >= F.to_date(F.timestamp_micros(F.lit(wm))))
+                on_time = on_time.join(recent.select(*self.keys, "day"), [*self.keys, "day"], "left_anti")
+            _overwrite_partitions(on_time.withColumn("batch", F.lit(batch_id)), self.rows_path, ["day", "batch"])
+            _overwrite_partitions(late.withColumn("batch", F.lit(batch_id)), f"{self.root}/late", ["batch"])
+        finally:
+            batch.unpersist()
+        stored = self._read(spark, "rows")
+        if stored is None:
+            return first.limit(0).withColumn("batch", F.lit(batch_id))
+        return stored.filter(F.col("batch") == batch_id)
+
+    def repair(self, spark: SparkSession) -> DataFrame | None:
+        """Add late rows whose key is not stored yet; running it again adds nothing."""
+        late = self._read(spark, "late")
+        stored = self._read(spark, "rows")
+        if late is None or stored is None:
+            return None
+        late = self._first(late.drop("batch").drop("day")).withColumn("day", F.to_date(self.event_time))
+        days = late.select("day").distinct()
+        existing = stored.join(days, "day", "left_semi").select(*self.keys, "day")
+        fresh = late.join(existing, [*self.keys, "day"], "left_anti").withColumn("batch", F.lit(REPAIR_BATCH))
+        fresh.write.mode("append").partitionBy("day", "batch").parquet(self.rows_path)
+        return spark.read.parquet(self.rows_path).filter(F.col("batch") == REPAIR_BATCH)
+
+    def table(self, spark: SparkSession) -> DataFrame:
+        return spark.read.parquet(self.rows_path).drop("day", "batch")
+
+
+def run_available(stream: DataFrame, handler, checkpoint: str) -> None:
+    """Process everything available now in micro-batches, then stop; progress lives in ``checkpoint``."""
+    query = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint).trigger(
+        availableNow=True
+    ).start()
+    query.awaitTermination()
