@@ -43,10 +43,19 @@ _MAX_DECAY = 600.0
 
 @dataclass(frozen=True)
 class EmaSpec:
+    """One EMA column.
+
+    ``index_source`` names a column that is non-null on exactly the rows where
+    ``source`` is; specs that share it share one row index and one set of
+    block windows (for example MACD lines, which exist wherever the close
+    does).
+    """
+
     source: str
     span: int
     mode: str
     output: str
+    index_source: str | None = None
 
     def __post_init__(self) -> None:
         if self.mode not in MODES:
@@ -89,20 +98,18 @@ def with_ema(df: DataFrame, specs: list[EmaSpec]) -> DataFrame:
     specs = [s for s in specs if s.span > 1]
     for s in identity:
         df = df.withColumn(s.output, F.col(s.source).cast("double"))
-    by_source: dict[str, list[EmaSpec]] = {}
+    by_index: dict[str, list[EmaSpec]] = {}
     for s in specs:
-        by_source.setdefault(s.source, []).append(s)
+        by_index.setdefault(s.index_source or s.source, []).append(s)
     tmp: list[str] = []
-    for src_no, (source, members) in enumerate(by_source.items()):
+    for src_no, (index_source, members) in enumerate(by_index.items()):
         idx = f"__ema_idx_{src_no}"
-        csum = f"__ema_csum_{src_no}"
-        df = df.withColumns(
-            {
-                idx: F.when(F.col(source).isNotNull(), F.count(source).over(running()) - 1),
-                csum: F.sum(source).over(running()),
-            }
-        )
-        tmp += [idx, csum]
+        df = df.withColumn(idx, F.when(F.col(index_source).isNotNull(), F.count(index_source).over(running()) - 1))
+        sums = {f"__ema_csum_{src_no}_{c}": F.sum(c).over(running())
+                for c in sorted({m.source for m in members if m.mode == "seeded"})}
+        if sums:
+            df = df.withColumns(sums)
+        tmp += [idx, *sums]
         for grp_no, (block, group) in enumerate(_group_by_block(members)):
             blk = f"__ema_blk_{src_no}_{grp_no}"
             pos = f"__ema_pos_{src_no}_{grp_no}"
@@ -121,14 +128,14 @@ def with_ema(df: DataFrame, specs: list[EmaSpec]) -> DataFrame:
             locals_: dict[str, F.Column] = {}
             for s in group:
                 b = F.lit(s.decay)
-                x = F.col(source)
+                x = F.col(s.source)
                 i = F.col(idx)
                 if s.mode == "adjusted":
                     u = x
                 elif s.mode == "recursive":
                     u = F.when(i == 0, x).otherwise(F.lit(s.alpha) * x)
                 else:
-                    seed = F.col(csum) / F.lit(float(s.span))
+                    seed = F.col(f"__ema_csum_{src_no}_{s.source}") / F.lit(float(s.span))
                     u = F.when(i == s.span - 1, seed).when(i >= s.span, F.lit(s.alpha) * x)
                 weighted = u * F.pow(b, -F.col(pos))
                 locals_[f"__ema_local_{s.output}"] = F.pow(b, F.col(pos)) * F.sum(weighted).over(
@@ -140,7 +147,7 @@ def with_ema(df: DataFrame, specs: list[EmaSpec]) -> DataFrame:
             for s in group:
                 local = F.col(f"__ema_local_{s.output}")
                 end_marker = F.when(
-                    F.col(source).isNotNull() & (F.col(pos) == block - 1), local
+                    F.col(s.source).isNotNull() & (F.col(pos) == block - 1), local
                 )
                 carry = F.last(end_marker, ignorenulls=True).over(before_current())
                 n = local + F.pow(F.lit(s.decay), F.col(pos) + 1) * F.coalesce(carry, F.lit(0.0))
@@ -153,6 +160,6 @@ def with_ema(df: DataFrame, specs: list[EmaSpec]) -> DataFrame:
                     out = n
                 else:
                     out = F.when(i >= s.span - 1, n)
-                finals[s.output] = F.when(F.col(source).isNotNull(), out)
+                finals[s.output] = F.when(F.col(s.source).isNotNull(), out)
             df = df.withColumns(finals)
     return df.drop(*tmp)

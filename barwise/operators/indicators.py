@@ -88,7 +88,9 @@ def macd(df: DataFrame, sets=MACD_SETS, mode: str = "adjusted", names=None) -> D
     spans = sorted({n for f, s, _ in sets for n in (f, s)})
     df = with_ema(df, [EmaSpec("close", n, mode, f"__macd_ema_{n}") for n in spans])
     df = df.withColumns({names[s][0]: F.col(f"__macd_ema_{s[0]}") - F.col(f"__macd_ema_{s[1]}") for s in sets})
-    df = with_ema(df, [EmaSpec(names[s][0], s[2], mode, names[s][1]) for s in sets])
+    # Lines of weight-normalised or recursive EMAs exist wherever the close does.
+    shared = "close" if mode in ("adjusted", "recursive") else None
+    df = with_ema(df, [EmaSpec(names[s][0], s[2], mode, names[s][1], shared) for s in sets])
     df = df.withColumns({names[s][2]: F.col(names[s][0]) - F.col(names[s][1]) for s in sets})
     return df.drop(*[f"__macd_ema_{n}" for n in spans])
 
