@@ -523,3 +523,14 @@ MARKET_SQL = {
     "forecast_features": FORECAST_FEATURES_SQL,
 }
 
+
+RECENT_BARS_SQL = f"""{REGIME_BASE},
+ranked AS (SELECT *, row_number() OVER (PARTITION BY series_id ORDER BY ts DESC) AS rk FROM regimes)
+SELECT series_id,
+  list({{'ts': ts, 'close': close, 'high': high, 'low': low}} ORDER BY ts) AS bars,
+  list({{'ts': ts, 'regime': regime, 'regime_strength': regime_strength}} ORDER BY ts)
+    FILTER (WHERE rk <= 10) AS last_regimes
+FROM (SELECT r.series_id, r.ts, r.close, c.high, c.low, r.regime, r.regime_strength, r.rk
+      FROM ranked r JOIN clean c USING (series_id, ts)) WHERE rk <= 52 GROUP BY series_id"""
+
+MARKET_SQL["recent_bars"] = RECENT_BARS_SQL

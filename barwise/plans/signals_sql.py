@@ -343,7 +343,12 @@ SELECT s.series_id, trades_68, accuracy_68, pnl_68, trades_70, accuracy_70, pnl_
        WHEN COALESCE(accuracy_68 >= 0.70, false) THEN 'usable' ELSE 'reject' END AS verdict
 FROM sides s LEFT JOIN mg USING (series_id)"""
 
+LEDGER_IO_SQL = f"""{BASE}
+SELECT config_id, count(*) AS n_rows, count(*) FILTER (WHERE should_trade) AS n_trades
+FROM ledger GROUP BY config_id"""
+
 SIGNALS_SQL = {
+    "ledger_io": LEDGER_IO_SQL,
     "consensus_vote": CONSENSUS_VOTE_SQL,
     "invert_signal": INVERT_SIGNAL_SQL,
     "vote_backtest_ledger": VOTE_BACKTEST_LEDGER_SQL,
