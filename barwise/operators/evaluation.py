@@ -463,3 +463,42 @@ def loosen_gate_test(ledger: DataFrame, loose: str = LOOSE_CONFIG, strict: str =
         F.coalesce(F.col("marginal_correct"), F.lit(0).cast("bigint")).alias("marginal_correct"),
         F.when(good & more, "adopt").when(good, "usable").otherwise("reject").alias("verdict"),
     )
+
+
+def ledger_drawdown(ledger: DataFrame) -> DataFrame:
+    """Per configuration and series: the deepest fall of the cumulative P&L curve.
+
+    P&L is summed week by week without compounding, as in the P&L report,
+    from 0 before the first week; held weeks add 0 and so does a traded week
+    whose move is unknown. A week's drawdown is the running peak of the curve
+    (never below the starting 0) minus the curve. ``max_drawdown_pct`` is the
+    largest; ``trough_ts`` is the first week that reaches it and
+    ``peak_pnl_pct`` the peak it fell from (both null when the curve never
+    falls). The curve is summed as decimals, so equal levels stay equal and
+    the trough week does not depend on row order.
+
+    The running window and the aggregation share one partitioning on the
+    ledger keys, so the ledger is shuffled once.
+    """
+    run = Window.partitionBy(*KEYS).orderBy(TS).rowsBetween(Window.unboundedPreceding, 0)
+    pnl = F.coalesce(F.col("pnl_pct"), F.lit(0.0)).cast("decimal(38,18)")
+    curve = ledger.select(*KEYS, TS, "should_trade", F.sum(pnl).over(run).alias("__cum"))
+    curve = curve.withColumn("__peak", F.greatest(F.max("__cum").over(run), F.lit(0).cast("decimal(38,18)")))
+    curve = curve.withColumn("__dd", F.col("__peak") - F.col("__cum"))
+    g = curve.groupBy(*KEYS).agg(
+        F.count(F.lit(1)).alias("n_weeks"),
+        _count_if(F.col("should_trade")).alias("n_trades"),
+        F.max_by("__cum", TS).alias("__final"),
+        F.max("__dd").alias("__max_dd"),
+        F.min_by(F.struct(TS, "__peak"), F.struct(-F.col("__dd"), F.col(TS))).alias("__trough"),
+    )
+    fell = F.col("__max_dd") > 0
+    return g.select(
+        *KEYS,
+        "n_weeks",
+        "n_trades",
+        F.col("__final").cast("double").alias("total_pnl_pct"),
+        F.col("__max_dd").cast("double").alias("max_drawdown_pct"),
+        F.when(fell, F.col("__trough.__peak")).cast("double").alias("peak_pnl_pct"),
+        F.when(fell, F.col(f"__trough.{TS}")).alias("trough_ts"),
+    )

@@ -207,3 +207,54 @@ def current_regime(regimes: DataFrame) -> DataFrame:
     )
     return last.select(SERIES, "__last.*")
 
+
+
+def regime_transitions(regimes: DataFrame) -> DataFrame:
+    """Per series: how often each regime follows each other one, and how long its runs last.
+
+    Each pair of consecutive bars of a series is one transition; a bar that
+    keeps the regime of the bar before it is a transition to the same regime.
+    ``transition_share`` is the share of the from-regime's transitions that go
+    to the to-regime (the estimated transition probability). ``n_runs`` and
+    ``mean_run_length`` describe the maximal runs of consecutive bars in the
+    from-regime; the series' last run is still open and counts with the length
+    seen so far. A regime held only by the last bar has no outgoing transition
+    and so no row.
+
+    Runs are measured in the same ordered pass over each series that finds the
+    next regime, so the only shuffles after it carry per-series aggregates.
+    """
+    from pyspark.sql import Window
+
+    w = series_window()
+    regime, nxt = F.col("regime"), F.col("__next")
+    df = regimes.select(
+        SERIES,
+        TS,
+        "regime",
+        F.lead("regime").over(w).alias("__next"),
+        F.row_number().over(w).alias("__rn"),
+        (~F.lag("regime").over(w).eqNullSafe(regime)).alias("__new_run"),
+    )
+    run_start = F.max(F.when(F.col("__new_run"), F.col("__rn"))).over(
+        w.rowsBetween(Window.unboundedPreceding, 0)
+    )
+    run_end = nxt.isNull() | (nxt != regime)
+    df = df.withColumn("__run_len", F.when(run_end, F.col("__rn") - run_start + 1))
+    pairs = df.groupBy(SERIES, "regime", "__next").agg(
+        F.count(F.lit(1)).alias("__n"),
+        F.count("__run_len").alias("__runs"),
+        F.sum("__run_len").alias("__run_bars"),
+    )
+    per_from = Window.partitionBy(SERIES, "regime")
+    n_transitions = F.when(nxt.isNotNull(), F.col("__n"))
+    out = pairs.select(
+        SERIES,
+        F.col("regime").alias("from_regime"),
+        F.col("__next").alias("to_regime"),
+        n_transitions.alias("n_transitions"),
+        (n_transitions / F.sum(n_transitions).over(per_from)).alias("transition_share"),
+        F.sum("__runs").over(per_from).alias("n_runs"),
+        (F.sum("__run_bars").over(per_from) / F.sum("__runs").over(per_from)).alias("mean_run_length"),
+    )
+    return out.filter(F.col("to_regime").isNotNull())

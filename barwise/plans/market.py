@@ -172,6 +172,11 @@ def weekly_current_regime(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rg.current_regime(rg.regime_table(clean_weekly(spark, tables_dir)))
 
 
+def weekly_regime_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How persistent the regime labels are: transition counts, shares and run lengths."""
+    return rg.regime_transitions(rg.regime_classify(rg.regime_scores(clean_weekly(spark, tables_dir))))
+
+
 def dashboard_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per series: data range, bar count, latest close and regime."""
     bars = clean_weekly(spark, tables_dir)

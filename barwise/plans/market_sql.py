@@ -489,6 +489,29 @@ fclean AS (
 FORECAST_FEATURES_SQL = f"""WITH RECURSIVE {CLEAN_WEEKLY}, {FORECAST_FEATURES_CTE}
 SELECT series_id, ts, {", ".join(FORECAST_NAMES)} FROM fclean"""
 
+REGIME_TRANSITIONS_SQL = f"""{REGIME_BASE},
+seq AS (
+  SELECT series_id, ts, regime, lead(regime) OVER ({SERIES_ORDER}) AS next_regime,
+    CASE WHEN lag(regime) OVER ({SERIES_ORDER}) IS NOT DISTINCT FROM regime THEN 0 ELSE 1 END AS new_run
+  FROM regimes
+),
+numbered AS (
+  SELECT *, sum(new_run) OVER ({SERIES_ORDER} ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS run_no FROM seq
+),
+run_stats AS (
+  SELECT series_id, regime, count(*) AS n_runs, avg(run_len) AS mean_run_length
+  FROM (SELECT series_id, run_no, regime, count(*) AS run_len FROM numbered GROUP BY series_id, run_no, regime)
+  GROUP BY series_id, regime
+),
+trans AS (
+  SELECT series_id, regime AS from_regime, next_regime AS to_regime, count(*) AS n_transitions
+  FROM numbered WHERE next_regime IS NOT NULL GROUP BY series_id, regime, next_regime
+)
+SELECT t.series_id, t.from_regime, t.to_regime, t.n_transitions,
+  t.n_transitions / sum(t.n_transitions) OVER (PARTITION BY t.series_id, t.from_regime) AS transition_share,
+  r.n_runs, r.mean_run_length
+FROM trans t JOIN run_stats r ON r.series_id = t.series_id AND r.regime = t.from_regime"""
+
 # Which job each statement checks.
 MARKET_SQL = {
     "price_ratios": PRICE_RATIOS_SQL,
@@ -521,6 +544,7 @@ MARKET_SQL = {
     "direction_features": DIRECTION_FEATURES_SQL,
     "backfill_nulls": BACKFILL_NULLS_SQL,
     "forecast_features": FORECAST_FEATURES_SQL,
+    "regime_transitions": REGIME_TRANSITIONS_SQL,
 }
 
 

@@ -69,6 +69,11 @@ def ledger_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ev.ledger_summary(vote_ledger(spark, tables_dir))
 
 
+def ledger_drawdowns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Deepest fall of each configuration's cumulative P&L per series over the ledger year."""
+    return ev.ledger_drawdown(vote_ledger(spark, tables_dir))
+
+
 def direction_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ev.accuracy_by_direction(vote_ledger(spark, tables_dir))
 

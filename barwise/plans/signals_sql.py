@@ -347,6 +347,38 @@ LEDGER_IO_SQL = f"""{BASE}
 SELECT config_id, count(*) AS n_rows, count(*) FILTER (WHERE should_trade) AS n_trades
 FROM ledger GROUP BY config_id"""
 
+LEDGER_DRAWDOWN_SQL = f"""{BASE},
+curve AS (
+  SELECT config_id, series_id, ts, should_trade,
+    sum(CAST(COALESCE(pnl_pct, 0.0) AS DECIMAL(38,18))) OVER (
+      PARTITION BY config_id, series_id ORDER BY ts ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cum
+  FROM ledger
+),
+peaks AS (
+  SELECT *, greatest(max(cum) OVER (PARTITION BY config_id, series_id ORDER BY ts
+                                    ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW), 0) AS peak
+  FROM curve
+),
+dd AS (SELECT *, peak - cum AS drawdown FROM peaks),
+totals AS (
+  SELECT config_id, series_id, count(*) AS n_weeks, count(*) FILTER (WHERE should_trade) AS n_trades,
+    max(drawdown) AS max_dd
+  FROM dd GROUP BY config_id, series_id
+),
+finals AS (
+  SELECT config_id, series_id, cum AS final_cum FROM dd
+  QUALIFY row_number() OVER (PARTITION BY config_id, series_id ORDER BY ts DESC) = 1
+),
+troughs AS (
+  SELECT d.config_id, d.series_id, d.ts AS trough_ts, d.peak
+  FROM dd d JOIN totals t USING (config_id, series_id)
+  WHERE t.max_dd > 0 AND d.drawdown = t.max_dd
+  QUALIFY row_number() OVER (PARTITION BY d.config_id, d.series_id ORDER BY d.ts) = 1
+)
+SELECT t.config_id, t.series_id, t.n_weeks, t.n_trades, CAST(f.final_cum AS DOUBLE) AS total_pnl_pct,
+  CAST(t.max_dd AS DOUBLE) AS max_drawdown_pct, CAST(r.peak AS DOUBLE) AS peak_pnl_pct, r.trough_ts
+FROM totals t JOIN finals f USING (config_id, series_id) LEFT JOIN troughs r USING (config_id, series_id)"""
+
 SIGNALS_SQL = {
     "ledger_io": LEDGER_IO_SQL,
     "consensus_vote": CONSENSUS_VOTE_SQL,
@@ -374,4 +406,5 @@ SIGNALS_SQL = {
     "tier_performance": TIER_PERFORMANCE_SQL,
     "tier_vs_baseline": TIER_VS_BASELINE_SQL,
     "loosen_gate_test": LOOSEN_GATE_TEST_SQL,
+    "ledger_drawdown": LEDGER_DRAWDOWN_SQL,
 }
