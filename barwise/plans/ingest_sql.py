@@ -107,7 +107,13 @@ UNION ALL
 SELECT 'weekly', series_id, count(*), min(ts), max(ts)
 FROM (SELECT DISTINCT series_id, ts FROM weekly_bars) GROUP BY series_id"""
 
+BAR_CSV_ROUND_TRIP_SQL = """SELECT layout, series_id, count(*) AS n_rows, min(ts) AS min_ts, max(ts) AS max_ts
+FROM (SELECT DISTINCT series_id, ts FROM weekly_bars)
+CROSS JOIN (VALUES ('epoch'), ('iso_offset'), ('iso_naive')) AS layouts(layout)
+GROUP BY layout, series_id"""
+
 INGEST_SQL = {
+    "read_bar_csv": BAR_CSV_ROUND_TRIP_SQL,
     "parse_bar_pages": PARSE_BAR_PAGES_SQL,
     "quarantine_bad_pages": QUARANTINE_BAD_PAGES_SQL,
     "merge_dedup_bars": MERGE_DEDUP_BARS_SQL,
