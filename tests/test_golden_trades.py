@@ -80,3 +80,10 @@ def test_no_trades_gives_zero_counts_and_null_ratios(moves):
     stats = ev.pnl_stats(signal_ledger(moves, strict)).collect()[0]
     assert stats.n_trades == 0 and stats.total_pnl_pct == 0.0
     assert stats.win_rate is None and stats.payoff_ratio is None
+
+
+def test_drawdown_of_the_published_ledger(moves):
+    """The deepest fall of the summed P&L of the 0.70 gate is 7.02 points, as the saved ledger gives."""
+    dd = by_config(ev.ledger_drawdown(signal_ledger(moves, CONFIGS)))["c2_conf70_inv"]
+    assert dd.n_weeks == 51 and dd.n_trades == 12 and round(dd.total_pnl_pct, 2) == 12.21
+    assert round(dd.max_drawdown_pct, 2) == 7.02
