@@ -105,6 +105,29 @@ def _year_bounds(year: int):
     return utc_instant(f"{year}-01-01"), utc_instant(f"{year + 1}-01-01")
 
 
+def ledger_frame(bars: DataFrame, year: int) -> DataFrame:
+    """The only bars a ledger of ``year`` looks at: the year's bars and each series' last bar before it.
+
+    ``bar_moves`` on this frame gives the same rows as on the whole history:
+    the bar before the year only lends its consensus to the year's first bar,
+    and a bar whose next bar falls outside the year is dropped either way.
+    The year filter sits on the grouping key of the deduplication, so it
+    reaches the scan; the history before the year is read for
+    ``(series_id, ts)`` only and shrinks to one row per series before it is
+    shuffled.
+    """
+    start, end = _year_bounds(year)
+    ts = F.col(TS)
+    in_year = bars.filter((ts >= start) & (ts < end)).select(SERIES, TS, "close")
+    before = (
+        bars.filter(ts < start)
+        .groupBy(SERIES)
+        .agg(F.max(TS).alias(TS))
+        .select(SERIES, TS, F.lit(None).cast("double").alias("close"))
+    )
+    return in_year.unionByName(before)
+
+
 def bar_moves(bars: DataFrame, consensus: DataFrame, year: int) -> DataFrame:
     """Bars of ``year`` whose next bar is in ``year``, with the move and the consensus at t and t-1.
 

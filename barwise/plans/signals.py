@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barwise.functions.columns import SERIES, TS
+from barwise.functions.columns import SERIES, TS, utc_instant
 from barwise.operators import evaluation as ev
 from barwise.operators import signals as sg
 from barwise.plans.market import clean_weekly
@@ -28,8 +28,24 @@ def strategy_configs(spark: SparkSession, tables_dir: str) -> list[StrategyConfi
     return load_strategy_configs(read_table(spark, tables_dir, "strategy_configs"))
 
 
+def year_votes(spark: SparkSession, tables_dir: str, frame: DataFrame, year: int) -> DataFrame:
+    """Consensus of the bars in a ledger frame; only votes from the frame's first bar to the year's end are read.
+
+    The lower bound is one aggregate over the frame (a single value on the
+    driver), so the vote scan skips the history before it.
+    """
+    first = frame.agg(F.min(F.unix_micros(TS))).first()[0]
+    end = utc_instant(f"{year + 1}-01-01")
+    votes = read_table(spark, tables_dir, "model_votes").filter(F.col(TS) < end)
+    if first is not None:
+        votes = votes.filter(F.col(TS) >= F.timestamp_micros(F.lit(first)))
+    return sg.vote_consensus(sg.latest_votes(votes))
+
+
 def bar_moves(spark: SparkSession, tables_dir: str, year: int = LEDGER_YEAR) -> DataFrame:
-    return sg.bar_moves(clean_weekly(spark, tables_dir), weekly_consensus(spark, tables_dir), year)
+    """Bars of the year with their move and consensus, reading only the bars and votes the year needs."""
+    frame = sg.ledger_frame(clean_weekly(spark, tables_dir), year)
+    return sg.bar_moves(frame, year_votes(spark, tables_dir, frame, year), year)
 
 
 def vote_ledger(spark: SparkSession, tables_dir: str, year: int = LEDGER_YEAR) -> DataFrame:
