@@ -502,3 +502,31 @@ def ledger_drawdown(ledger: DataFrame) -> DataFrame:
         F.when(fell, F.col("__trough.__peak")).cast("double").alias("peak_pnl_pct"),
         F.when(fell, F.col(f"__trough.{TS}")).alias("trough_ts"),
     )
+
+
+def accuracy_by_regime(ledger: DataFrame, regimes: DataFrame) -> DataFrame:
+    """Per configuration, series and market regime of the signal week: weeks, trades, accuracy and P&L.
+
+    Each ledger week takes the regime label of its own bar, which is known
+    when the signal is given (the trade is on the following week's move).
+    ``accuracy`` is null for a regime without trades; ``total_pnl_pct`` is
+    the summed P&L of its trades (0 without trades). Every ledger week has a
+    bar and so a label, so no week is lost in the join.
+    """
+    trade, correct = F.col("should_trade"), F.col("correct")
+    labelled = ledger.join(regimes.select(SERIES, TS, "regime"), [SERIES, TS])
+    g = labelled.groupBy(*KEYS, "regime").agg(
+        F.count(F.lit(1)).alias("n_weeks"),
+        _count_if(trade).alias("n_trades"),
+        _count_if(trade & correct).alias("n_correct"),
+        F.coalesce(F.sum(F.when(trade, F.col("pnl_pct"))), F.lit(0.0)).alias("total_pnl_pct"),
+    )
+    return g.select(
+        *KEYS,
+        "regime",
+        "n_weeks",
+        "n_trades",
+        "n_correct",
+        F.when(F.col("n_trades") > 0, F.col("n_correct") / F.col("n_trades")).alias("accuracy"),
+        "total_pnl_pct",
+    )

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from barwise.functions.columns import SERIES, TS, utc_instant
 from barwise.operators import evaluation as ev
+from barwise.operators import regime as rg
 from barwise.operators import signals as sg
 from barwise.plans.market import clean_weekly
 from barwise.sources.configs import StrategyConfig, load_strategy_configs
@@ -90,6 +91,12 @@ def ledger_drawdowns(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ev.ledger_drawdown(vote_ledger(spark, tables_dir))
 
 
+def regime_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each configuration's trades fared in bull, bear and consolidation weeks."""
+    regimes = rg.regime_classify(rg.regime_scores(clean_weekly(spark, tables_dir)))
+    return ev.accuracy_by_regime(vote_ledger(spark, tables_dir), regimes)
+
+
 def direction_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ev.accuracy_by_direction(vote_ledger(spark, tables_dir))
 

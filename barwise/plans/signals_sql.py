@@ -8,7 +8,7 @@ reference on small tables.
 
 from __future__ import annotations
 
-from barwise.plans.market_sql import CLEAN_WEEKLY
+from barwise.plans.market_sql import CLEAN_WEEKLY, REGIME_BASE
 
 YEAR_START = "TIMESTAMPTZ '2025-01-01 00:00:00+00'"
 YEAR_END = "TIMESTAMPTZ '2026-01-01 00:00:00+00'"
@@ -379,6 +379,18 @@ SELECT t.config_id, t.series_id, t.n_weeks, t.n_trades, CAST(f.final_cum AS DOUB
   CAST(t.max_dd AS DOUBLE) AS max_drawdown_pct, CAST(r.peak AS DOUBLE) AS peak_pnl_pct, r.trough_ts
 FROM totals t JOIN finals f USING (config_id, series_id) LEFT JOIN troughs r USING (config_id, series_id)"""
 
+ACCURACY_BY_REGIME_SQL = f"""{REGIME_BASE}, {VOTES}, {MOVES}, {LEDGER}
+SELECT config_id, series_id, regime, n_weeks, n_trades, n_correct,
+  CASE WHEN n_trades > 0 THEN n_correct / n_trades END AS accuracy, total_pnl_pct
+FROM (
+  SELECT l.config_id, l.series_id, r.regime, count(*) AS n_weeks,
+    count(*) FILTER (WHERE l.should_trade) AS n_trades,
+    count(*) FILTER (WHERE l.should_trade AND l.correct) AS n_correct,
+    COALESCE(sum(l.pnl_pct) FILTER (WHERE l.should_trade), 0.0) AS total_pnl_pct
+  FROM ledger l JOIN regimes r ON r.series_id = l.series_id AND r.ts = l.ts
+  GROUP BY l.config_id, l.series_id, r.regime
+)"""
+
 SIGNALS_SQL = {
     "ledger_io": LEDGER_IO_SQL,
     "consensus_vote": CONSENSUS_VOTE_SQL,
@@ -407,4 +419,5 @@ SIGNALS_SQL = {
     "tier_vs_baseline": TIER_VS_BASELINE_SQL,
     "loosen_gate_test": LOOSEN_GATE_TEST_SQL,
     "ledger_drawdown": LEDGER_DRAWDOWN_SQL,
+    "accuracy_by_regime": ACCURACY_BY_REGIME_SQL,
 }
