@@ -22,10 +22,12 @@ LEDGER_YEAR = 2025
 
 
 def weekly_consensus(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per bar: up and down votes, consensus level, mean confidence and majority of the latest model votes."""
     return sg.vote_consensus(sg.latest_votes(read_table(spark, tables_dir, "model_votes")))
 
 
 def strategy_configs(spark: SparkSession, tables_dir: str) -> list[StrategyConfig]:
+    """The strategy configurations of the folder, checked and small enough to apply as literals."""
     return load_strategy_configs(read_table(spark, tables_dir, "strategy_configs"))
 
 
@@ -60,29 +62,35 @@ def all_signals(spark: SparkSession, tables_dir: str, year: int = LEDGER_YEAR) -
 
 
 def gated_votes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every configuration's gated long/short decision for every voted bar."""
     df = sg.consensus_vote(weekly_consensus(spark, tables_dir), strategy_configs(spark, tables_dir))
     return df.drop("inverse")
 
 
 def inverted_decisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every configuration's gated decision after its inversion, with the trade label."""
     df = sg.consensus_vote(weekly_consensus(spark, tables_dir), strategy_configs(spark, tables_dir))
     return sg.invert_signal(df).select("config_id", SERIES, TS, "final_prediction", "label")
 
 
 def tiered_signals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every signal of the ledger year graded into tiers A, B or C with a position size, trading against the vote."""
     return sg.assign_tiers(all_signals(spark, tables_dir))
 
 
 def live_signals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each series' latest bar, each live gate its inverted vote passes, with direction and size."""
     return sg.latest_signals(clean_weekly(spark, tables_dir), weekly_consensus(spark, tables_dir))
 
 
 def model_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per series and model: accuracy of the model's vote against the realised next-week direction, and the mean."""
     votes = sg.latest_votes(read_table(spark, tables_dir, "model_votes"))
     return sg.validation_accuracy(clean_weekly(spark, tables_dir), votes)
 
 
 def ledger_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per configuration and series: bars, trades, holds, trade and hold rates, accuracy and mean traded confidence."""
     return ev.ledger_summary(vote_ledger(spark, tables_dir))
 
 
@@ -98,59 +106,73 @@ def regime_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def direction_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per configuration and series: number and accuracy of long and of short trades."""
     return ev.accuracy_by_direction(vote_ledger(spark, tables_dir))
 
 
 def consensus_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per configuration and series: trades and accuracy at each consensus level."""
     return ev.accuracy_by_consensus(vote_ledger(spark, tables_dir))
 
 
 def pnl_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per configuration and series: summed P&L, win rate, mean win, mean loss and payoff ratio."""
     return ev.pnl_stats(vote_ledger(spark, tables_dir))
 
 
 def config_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every configuration's trades, accuracy and P&L per series against the baseline configuration."""
     return ev.compare_configs(vote_ledger(spark, tables_dir))
 
 
 def extra_loose_trades(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trades the 0.68 inverted gate takes that the 0.70 inverted gate does not."""
     return ev.marginal_trades(vote_ledger(spark, tables_dir))
 
 
 def untraded_weeks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per configuration and series: weeks sat out and how often those weeks went up or down."""
     return ev.untraded_periods(vote_ledger(spark, tables_dir))
 
 
 def missed_moves(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Held weeks whose move exceeded 3 percent, largest first."""
     return ev.missed_big_moves(vote_ledger(spark, tables_dir))
 
 
 def trade_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per configuration and series: trade totals and the ten newest trades."""
     return ev.recent_trades(vote_ledger(spark, tables_dir))
 
 
 def inversion_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw against inverted accuracy of the vote, overall and per consensus level: does trading against it pay?"""
     follow = [c.config_id for c in strategy_configs(spark, tables_dir) if not c.inverse]
     return ev.inverse_diagnostic(vote_ledger(spark, tables_dir), follow)
 
 
 def sweep_thresholds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per series: trades, accuracy and direction mix of the inverted vote at each confidence threshold."""
     return ev.threshold_sweep(all_signals(spark, tables_dir))
 
 
 def cohort_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """At confidence 0.70: trades and accuracy with two-of-three, unanimous and any-majority consensus."""
     return ev.consensus_cohorts(all_signals(spark, tables_dir))
 
 
 def near_misses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Signals with majority consensus whose confidence falls just short of the gate, in [0.65, 0.70)."""
     return ev.confidence_band(all_signals(spark, tables_dir))
 
 
 def gate_recommendation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per series: the recommended confidence gate (0.65, 0.68 or 0.70) and a verdict on loosening to 0.68."""
     return ev.recommend_config(all_signals(spark, tables_dir))
 
 
 def tier_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per series: trades, accuracy and size-weighted P&L of tiers A, B and C and their total."""
     flags = all_signals(spark, tables_dir)
     return ev.tier_performance(flags, sg.assign_tiers(flags))
 
