@@ -10,7 +10,7 @@ whose signals disappeared read as empty.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barwise.functions.columns import SERIES, TS
@@ -60,8 +60,14 @@ def signal_stream_job(stream: DataFrame, root: str, checkpoint: str) -> None:
 
 
 def live_signals(spark: SparkSession, root: str) -> DataFrame:
-    """Each series' signals from its newest version."""
+    """Each series' signals from its newest version.
+
+    The newest batch per series is a grouped max, combined map-side, and is
+    joined back; the versions, which grow with every micro-batch, are never
+    gathered per series.
+    """
     versions = spark.read.parquet(f"{root}/signals")
-    newest = F.max("batch").over(Window.partitionBy(SERIES))
-    current = versions.withColumn("__newest", newest).filter(F.col("batch") == F.col("__newest"))
+    newest = versions.groupBy(SERIES).agg(F.max("batch").alias("__newest")).withColumnRenamed(SERIES, "__series")
+    match = F.col(SERIES).eqNullSafe(F.col("__series")) & (F.col("batch") == F.col("__newest"))
+    current = versions.join(newest, match)
     return current.filter(F.col("grade").isNotNull()).select(*SIGNAL_COLUMNS)
