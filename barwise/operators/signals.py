@@ -111,8 +111,10 @@ def ledger_frame(bars: DataFrame, year: int) -> DataFrame:
     ``bar_moves`` on this frame gives the same rows as on the whole history:
     the bar before the year only lends its consensus to the year's first bar,
     and a bar whose next bar falls outside the year is dropped either way.
-    The year filter sits on the grouping key of the deduplication, so it
-    reaches the scan; the history before the year is read for
+    Only series with bars in the year get their earlier bar, so a series that
+    stopped long ago does not pull the frame (and the vote scan bounded by
+    it) back in time. The year filter sits on the grouping key of the
+    deduplication, so it reaches the scan; the history is read for
     ``(series_id, ts)`` only and shrinks to one row per series before it is
     shuffled.
     """
@@ -120,9 +122,10 @@ def ledger_frame(bars: DataFrame, year: int) -> DataFrame:
     ts = F.col(TS)
     in_year = bars.filter((ts >= start) & (ts < end)).select(SERIES, TS, "close")
     before = (
-        bars.filter(ts < start)
+        bars.filter(ts < end)
         .groupBy(SERIES)
-        .agg(F.max(TS).alias(TS))
+        .agg(F.max(F.when(ts < start, ts)).alias(TS), F.count(F.when(ts >= start, 1)).alias("__in_year"))
+        .filter(F.col(TS).isNotNull() & (F.col("__in_year") > 0))
         .select(SERIES, TS, F.lit(None).cast("double").alias("close"))
     )
     return in_year.unionByName(before)
