@@ -112,3 +112,39 @@ def test_ledger_drawdown_matches_brute_force(spark):
     assert got[("c2", "B")].max_drawdown_pct == 1.0
     assert got[("c2", "B")].trough_ts == MONDAY + dt.timedelta(weeks=1)
     assert got[("c2", "A")].peak_pnl_pct == 0.0
+
+
+def test_ledger_frame_gives_the_same_moves_as_the_whole_history(spark):
+    """The pruned ledger input must not change a single ledger row."""
+    from barwise.operators.signals import bar_moves, ledger_frame
+
+    week = dt.timedelta(weeks=1)
+    start = dt.datetime(2025, 1, 6)
+    series = {
+        "steady": [start - 60 * week + i * week for i in range(120)],  # runs through the year and beyond
+        "gap_before": [start - 30 * week, start - 29 * week] + [start + i * week for i in range(10)],
+        "starts_in_year": [start + 5 * week + i * week for i in range(8)],
+        "stopped_long_ago": [dt.datetime(2015, 1, 5) + i * week for i in range(20)],
+        "ends_at_year_end": [dt.datetime(2025, 12, 22), dt.datetime(2025, 12, 29), dt.datetime(2026, 1, 5)],
+        "only_next_year": [dt.datetime(2026, 1, 5), dt.datetime(2026, 1, 12)],
+    }
+    rng = random.Random(5)
+    bar_rows, vote_rows = [], []
+    for sid, times in series.items():
+        for ts in times:
+            bar_rows.append((sid, ts, rng.uniform(50, 150)))
+            if rng.random() < 0.8:  # some bars have no votes
+                up = rng.randint(0, 3)
+                vote_rows.append((sid, ts, up, 3 - up, max(up, 3 - up), rng.uniform(0.5, 0.9), int(up >= 2)))
+    bars = spark.createDataFrame(bar_rows, "series_id string, ts timestamp, close double")
+    consensus = spark.createDataFrame(
+        vote_rows,
+        "series_id string, ts timestamp, up_votes int, down_votes int, consensus_level int, "
+        "avg_confidence double, majority int",
+    )
+    whole = bar_moves(bars, consensus, 2025)
+    pruned = bar_moves(ledger_frame(bars, 2025), consensus, 2025)
+    assert whole.count() > 0
+    assert whole.exceptAll(pruned).count() == 0 and pruned.exceptAll(whole).count() == 0
+    prior = ledger_frame(bars, 2025).filter("ts < '2025-01-01'").collect()
+    assert sorted(r.series_id for r in prior) == ["gap_before", "steady"]
