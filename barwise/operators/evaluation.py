@@ -465,6 +465,37 @@ def loosen_gate_test(ledger: DataFrame, loose: str = LOOSE_CONFIG, strict: str =
     )
 
 
+def _pnl_curve(ledger: DataFrame) -> DataFrame:
+    """Ledger weeks with the cumulative P&L (``__cum``), its running peak (``__peak``, at least 0) and the drawdown.
+
+    Summed as decimals in week order, from 0 before the first week; a week
+    without a known P&L adds 0.
+    """
+    run = Window.partitionBy(*KEYS).orderBy(TS).rowsBetween(Window.unboundedPreceding, 0)
+    pnl = F.coalesce(F.col("pnl_pct"), F.lit(0.0)).cast("decimal(38,18)")
+    curve = ledger.select(*KEYS, TS, "should_trade", "pnl_pct", F.sum(pnl).over(run).alias("__cum"))
+    curve = curve.withColumn("__peak", F.greatest(F.max("__cum").over(run), F.lit(0).cast("decimal(38,18)")))
+    return curve.withColumn("__dd", F.col("__peak") - F.col("__cum"))
+
+
+def equity_curve(ledger: DataFrame) -> DataFrame:
+    """Week by week per configuration and series: cumulative summed P&L, its running peak and the drawdown.
+
+    The curve behind ``ledger_drawdown``, for charting; the running peak
+    starts at 0, so a fall from the start counts as drawdown too.
+    """
+    curve = _pnl_curve(ledger)
+    return curve.select(
+        *KEYS,
+        TS,
+        "should_trade",
+        "pnl_pct",
+        F.col("__cum").cast("double").alias("cum_pnl_pct"),
+        F.col("__peak").cast("double").alias("peak_pnl_pct"),
+        F.col("__dd").cast("double").alias("drawdown_pct"),
+    )
+
+
 def ledger_drawdown(ledger: DataFrame) -> DataFrame:
     """Per configuration and series: the deepest fall of the cumulative P&L curve.
 
@@ -480,11 +511,7 @@ def ledger_drawdown(ledger: DataFrame) -> DataFrame:
     The running window and the aggregation share one partitioning on the
     ledger keys, so the ledger is shuffled once.
     """
-    run = Window.partitionBy(*KEYS).orderBy(TS).rowsBetween(Window.unboundedPreceding, 0)
-    pnl = F.coalesce(F.col("pnl_pct"), F.lit(0.0)).cast("decimal(38,18)")
-    curve = ledger.select(*KEYS, TS, "should_trade", F.sum(pnl).over(run).alias("__cum"))
-    curve = curve.withColumn("__peak", F.greatest(F.max("__cum").over(run), F.lit(0).cast("decimal(38,18)")))
-    curve = curve.withColumn("__dd", F.col("__peak") - F.col("__cum"))
+    curve = _pnl_curve(ledger)
     g = curve.groupBy(*KEYS).agg(
         F.count(F.lit(1)).alias("n_weeks"),
         _count_if(F.col("should_trade")).alias("n_trades"),

@@ -99,6 +99,11 @@ def ledger_drawdowns(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ev.ledger_drawdown(vote_ledger(spark, tables_dir))
 
 
+def equity_curves(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Week-by-week cumulative P&L, running peak and drawdown of every configuration per series."""
+    return ev.equity_curve(vote_ledger(spark, tables_dir))
+
+
 def regime_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How each configuration's trades fared in bull, bear and consolidation weeks."""
     regimes = rg.regime_classify(rg.regime_scores(clean_weekly(spark, tables_dir)))

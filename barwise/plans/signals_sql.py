@@ -347,9 +347,8 @@ LEDGER_IO_SQL = f"""{BASE}
 SELECT config_id, count(*) AS n_rows, count(*) FILTER (WHERE should_trade) AS n_trades
 FROM ledger GROUP BY config_id"""
 
-LEDGER_DRAWDOWN_SQL = f"""{BASE},
-curve AS (
-  SELECT config_id, series_id, ts, should_trade,
+PNL_CURVE = """curve AS (
+  SELECT config_id, series_id, ts, should_trade, pnl_pct,
     sum(CAST(COALESCE(pnl_pct, 0.0) AS DECIMAL(38,18))) OVER (
       PARTITION BY config_id, series_id ORDER BY ts ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cum
   FROM ledger
@@ -359,7 +358,14 @@ peaks AS (
                                     ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW), 0) AS peak
   FROM curve
 ),
-dd AS (SELECT *, peak - cum AS drawdown FROM peaks),
+dd AS (SELECT *, peak - cum AS drawdown FROM peaks)"""
+
+EQUITY_CURVE_SQL = f"""{BASE}, {PNL_CURVE}
+SELECT config_id, series_id, ts, should_trade, pnl_pct, CAST(cum AS DOUBLE) AS cum_pnl_pct,
+  CAST(peak AS DOUBLE) AS peak_pnl_pct, CAST(drawdown AS DOUBLE) AS drawdown_pct
+FROM dd"""
+
+LEDGER_DRAWDOWN_SQL = f"""{BASE}, {PNL_CURVE},
 totals AS (
   SELECT config_id, series_id, count(*) AS n_weeks, count(*) FILTER (WHERE should_trade) AS n_trades,
     max(drawdown) AS max_dd
@@ -419,5 +425,6 @@ SIGNALS_SQL = {
     "tier_vs_baseline": TIER_VS_BASELINE_SQL,
     "loosen_gate_test": LOOSEN_GATE_TEST_SQL,
     "ledger_drawdown": LEDGER_DRAWDOWN_SQL,
+    "equity_curve": EQUITY_CURVE_SQL,
     "accuracy_by_regime": ACCURACY_BY_REGIME_SQL,
 }

@@ -148,3 +148,14 @@ def test_ledger_frame_gives_the_same_moves_as_the_whole_history(spark):
     assert whole.exceptAll(pruned).count() == 0 and pruned.exceptAll(whole).count() == 0
     prior = ledger_frame(bars, 2025).filter("ts < '2025-01-01'").collect()
     assert sorted(r.series_id for r in prior) == ["gap_before", "steady"]
+
+
+def test_equity_curve_week_by_week(spark):
+    from barwise.operators.evaluation import equity_curve
+
+    pnls = [-1.5, 2.0, None, -1.0, 3.0]  # a fall from the start, a null move and a new peak
+    rows = [("c", "S", MONDAY + dt.timedelta(weeks=i), p is not None, p) for i, p in enumerate(pnls)]
+    got = equity_curve(spark.createDataFrame(rows, LEDGER_SCHEMA)).orderBy("ts").collect()
+    assert [r.cum_pnl_pct for r in got] == [-1.5, 0.5, 0.5, -0.5, 2.5]
+    assert [r.peak_pnl_pct for r in got] == [0.0, 0.5, 0.5, 0.5, 2.5]
+    assert [r.drawdown_pct for r in got] == [1.5, 0.0, 0.0, 1.0, 0.0]
