@@ -222,8 +222,8 @@ def inverse_diagnostic(ledger: DataFrame, follow_configs: list[str]) -> DataFram
     )
 
 
-def _signal_stats(flags: DataFrame, thresholds) -> DataFrame:
-    """Per series: signal count and, per threshold, trades, hits, mean winning move, longs."""
+def _signal_stats(flags: DataFrame, thresholds, keys=(SERIES,)) -> DataFrame:
+    """Per group of ``keys``: signal count and, per threshold, trades, hits, mean winning move, longs."""
     level, conf = F.col("consensus_level"), F.col("avg_confidence")
     aggs = [F.count(F.lit(1)).alias("n_signals")]
     for i, h in enumerate(thresholds):
@@ -234,12 +234,12 @@ def _signal_stats(flags: DataFrame, thresholds) -> DataFrame:
             F.avg(F.when(t & F.col("correct_inv"), F.abs(F.col("price_change_pct")))).alias(f"w{i}"),
             _count_if(t & (F.col("inv_pred") == 1)).alias(f"l{i}"),
         ]
-    return flags.groupBy(SERIES).agg(*aggs)
+    return flags.groupBy(*keys).agg(*aggs)
 
 
-def threshold_sweep(flags: DataFrame, thresholds=SWEEP_THRESHOLDS) -> DataFrame:
-    """Trades of the inverted vote at each confidence threshold (consensus >= 2)."""
-    stats = _signal_stats(flags, thresholds)
+def threshold_sweep(flags: DataFrame, thresholds=SWEEP_THRESHOLDS, keys=(SERIES,)) -> DataFrame:
+    """Trades of the inverted vote at each confidence threshold (consensus >= 2), per group of ``keys``."""
+    stats = _signal_stats(flags, thresholds, keys)
     rows = F.array(
         *[
             F.struct(
@@ -252,9 +252,9 @@ def threshold_sweep(flags: DataFrame, thresholds=SWEEP_THRESHOLDS) -> DataFrame:
             for i, h in enumerate(thresholds)
         ]
     )
-    df = stats.select(SERIES, "n_signals", F.inline(rows)).filter(F.col("n_trades") > 0)
+    df = stats.select(*keys, "n_signals", F.inline(rows)).filter(F.col("n_trades") > 0)
     return df.select(
-        SERIES,
+        *keys,
         "threshold",
         "n_trades",
         (F.col("n_correct") / F.col("n_trades")).alias("accuracy"),
@@ -557,3 +557,14 @@ def accuracy_by_regime(ledger: DataFrame, regimes: DataFrame) -> DataFrame:
         F.when(F.col("n_trades") > 0, F.col("n_correct") / F.col("n_trades")).alias("accuracy"),
         "total_pnl_pct",
     )
+
+
+def regime_threshold_sweep(flags: DataFrame, regimes: DataFrame, thresholds=SWEEP_THRESHOLDS) -> DataFrame:
+    """The threshold sweep of the inverted vote split by the market regime of the signal week.
+
+    Shows whether the best confidence gate differs between bull, bear and
+    consolidation weeks; ``trade_rate`` is relative to the signals of that
+    series and regime.
+    """
+    labelled = flags.join(regimes.select(SERIES, TS, "regime"), [SERIES, TS])
+    return threshold_sweep(labelled, thresholds, keys=(SERIES, "regime"))

@@ -104,6 +104,12 @@ def equity_curves(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ev.equity_curve(vote_ledger(spark, tables_dir))
 
 
+def regime_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per series and regime of the signal week: trades and accuracy of the inverted vote at each threshold."""
+    regimes = rg.regime_classify(rg.regime_scores(clean_weekly(spark, tables_dir)))
+    return ev.regime_threshold_sweep(all_signals(spark, tables_dir), regimes)
+
+
 def regime_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How each configuration's trades fared in bull, bear and consolidation weeks."""
     regimes = rg.regime_classify(rg.regime_scores(clean_weekly(spark, tables_dir)))

@@ -397,6 +397,23 @@ FROM (
   GROUP BY l.config_id, l.series_id, r.regime
 )"""
 
+REGIME_THRESHOLD_SWEEP_SQL = f"""{REGIME_BASE}, {VOTES}, {MOVES},
+sig AS (
+  SELECT m.series_id, m.ts, m.lvl0 AS consensus_level, m.conf0 AS avg_confidence, (1 - m.maj0)::INT AS inv_pred,
+    m.price_change_pct, (1 - m.maj0) = m.actual_direction AS correct_inv, r.regime
+  FROM moves m JOIN regimes r ON r.series_id = m.series_id AND r.ts = m.ts
+  WHERE m.lvl0 IS NOT NULL
+),
+th AS (SELECT unnest([0.60, 0.62, 0.65, 0.68, 0.70, 0.72, 0.75, 0.78, 0.80])::DOUBLE AS threshold),
+n_sig AS (SELECT series_id, regime, count(*) AS n FROM sig GROUP BY series_id, regime)
+SELECT s.series_id, s.regime, th.threshold, count(*) AS n_trades, avg(correct_inv::INT::DOUBLE) AS accuracy,
+  avg(abs(price_change_pct)) FILTER (WHERE correct_inv) AS avg_win_pct,
+  count(*) FILTER (WHERE inv_pred = 1) AS n_long, count(*) FILTER (WHERE inv_pred <> 1) AS n_short,
+  count(*) / any_value(n_sig.n) AS trade_rate
+FROM sig s JOIN th ON s.consensus_level >= 2 AND s.avg_confidence >= th.threshold
+  JOIN n_sig ON n_sig.series_id = s.series_id AND n_sig.regime = s.regime
+GROUP BY s.series_id, s.regime, th.threshold"""
+
 SIGNALS_SQL = {
     "ledger_io": LEDGER_IO_SQL,
     "consensus_vote": CONSENSUS_VOTE_SQL,
@@ -426,5 +443,6 @@ SIGNALS_SQL = {
     "loosen_gate_test": LOOSEN_GATE_TEST_SQL,
     "ledger_drawdown": LEDGER_DRAWDOWN_SQL,
     "equity_curve": EQUITY_CURVE_SQL,
+    "regime_threshold_sweep": REGIME_THRESHOLD_SWEEP_SQL,
     "accuracy_by_regime": ACCURACY_BY_REGIME_SQL,
 }
