@@ -95,9 +95,8 @@ def mark_copies(docs: DataFrame, row: str | None = None) -> DataFrame:
             .select(F.sha2("text", 256).alias("text_sha256"), F.col("count").alias("group_size")))
     same.write.parquet(f"{folder}/groups")
     groups = spark.read.parquet(f"{folder}/groups")
-    stays = F.max(F.struct("doc_id", "row"))
-    heads = rows.join(groups, "text_sha256").groupBy("text_sha256").agg(
-        stays.alias("head"), F.first("group_size").alias("group_size"))
+    # grouped before the join, so a heap of copies shrinks to one row in every partition
+    heads = rows.groupBy("text_sha256").agg(F.max(F.struct("doc_id", "row")).alias("head")).join(groups, "text_sha256")
     heads.write.parquet(f"{folder}/heads")
     head = F.col("head")
     return rows.join(spark.read.parquet(f"{folder}/heads"), "text_sha256", "left").select(

@@ -1,17 +1,17 @@
 """Link near-duplicate texts with an inverted join over MinHash signatures.
 
-A text's set of word shingles gets a signature of 32 minima. Texts are posted
-under (coordinate, value) pairs; two similar texts collide in most of them. The
-join is kept small in three ways that lose no link:
+A text's set of word shingles gets a signature of 128 minima. Texts are posted
+under the (coordinate, value) pairs of the first 32; two similar texts collide in
+most of them. The join is kept small in three ways that lose no link:
 
 * Texts with equal sets are one node from the start, so heaps of copies cost nothing.
 * Two signatures with m equal values share one among any 33 - m of their own, so
   each node is posted only under that many, the rarest: values that stem from
   widely shared passages are skipped.
-* Groups are first joined through one centre for each posting list. Then only
-  pairs that are still in different groups are looked for, in all lists.
+* Groups are first joined through one centre for each posting list, in a few
+  turns. Then all pairs that are still in different groups are looked for.
 
-Collisions are counted on one byte of each minimum, packed into four numbers, and
+Collisions are counted over the whole signature, on one byte of each minimum, and
 every pair above the match threshold is confirmed on the full shingle sets.
 """
 
@@ -28,9 +28,11 @@ from barwise.llm.components import connected_components
 from barwise.llm.text import first_of_each, mixed, pieces, shingles
 from barwise.sources.tables import run_folder
 
-COORDINATES = 32
+COORDINATES = 128
+POSTED = 32
+TURNS = 3
 _FACTORS = np.random.default_rng(3).integers(1, 2**63, COORDINATES, dtype=np.uint64) | np.uint64(1)
-_PACKED = ["s0", "s1", "s2", "s3"]
+_PACKED = [f"s{k}" for k in range(COORDINATES // 8)]
 
 
 def _signatures(size: int):
@@ -51,12 +53,12 @@ def _signatures(size: int):
                 node[rows] = mixed(np.add.reduceat(np.where(distinct, mixed(values), np.uint64(0)), at) + many[rows].astype(np.uint64))
                 for k, factor in enumerate(_FACTORS):
                     minima[rows, k] = np.minimum.reduceat(values * factor, at)
-            postings = mixed(minima + np.arange(COORDINATES, dtype=np.uint64)).view(np.int64)
+            postings = mixed(minima[:, :POSTED] + np.arange(POSTED, dtype=np.uint64)).view(np.int64)
             packed = (minima >> np.uint64(40)).astype(np.uint8).view(np.int64)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("row"), batch.column("doc_id"), pa.array(many), pa.array(node.view(np.int64)),
-                 *[pa.array(packed[:, k]) for k in range(4)],
-                 pa.ListArray.from_arrays(pa.array(np.arange(n + 1, dtype=np.int32) * COORDINATES), pa.array(postings.ravel()))],
+                 *[pa.array(packed[:, k]) for k in range(len(_PACKED))],
+                 pa.ListArray.from_arrays(pa.array(np.arange(n + 1, dtype=np.int32) * POSTED), pa.array(postings.ravel()))],
                 ["row", "doc_id", "n_shingles", "node", *_PACKED, "postings"])
 
     return sign
@@ -129,18 +131,22 @@ def link_near_copies(docs: DataFrame, size: int = 5, similarity: float = 0.8, ro
     ).write.parquet(f"{folder}/nodes")
     nodes = spark.read.parquet(f"{folder}/nodes")
 
-    # at a match threshold of 15 of 32, fewer than one in 10,000 pairs at 0.8 is missed
-    matches = int(COORDINATES * similarity - 4.6 * (COORDINATES * similarity * (1 - similarity)) ** 0.5)
-    prefix = COORDINATES - matches + 1
+    # fewer than one in 10,000 pairs at the similarity sought has fewer collisions than these
+    posted, matches = (int(k * similarity - 4.6 * (k * similarity * (1 - similarity)) ** 0.5) for k in (POSTED, COORDINATES))
     places = signed.join(nodes.select("row"), "row", "left_semi").select("node", F.explode("postings").alias("posting"))
     shared = places.groupBy("posting").agg(F.count("node").alias("length")).where("length > 1")
     # values of one text alone find nothing, but they come first among a node's rarest
     common = places.join(shared, "posting").groupBy("node").agg(
         F.array_sort(F.collect_list(F.struct("length", "posting"))).alias("all"))
-    common.select("node", F.explode(F.slice("all", 1, F.greatest(F.lit(0), F.size("all") - (COORDINATES - prefix)))).alias("p")) \
+    common.select("node", F.explode(F.slice("all", 1, F.greatest(F.lit(0), F.size("all") - (posted - 1)))).alias("p")) \
         .select("node", "p.posting").write.parquet(f"{folder}/postings")
     postings = spark.read.parquet(f"{folder}/postings")
 
+    def place(groups: DataFrame | None) -> DataFrame:
+        if groups is None:
+            return postings.withColumn("component", F.col("node"))
+        return postings.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+
     def alike(pairs: DataFrame) -> DataFrame:
         """Pairs ``a, b`` of nodes that collide often enough to be looked at."""
         return (pairs.distinct().join(nodes.alias("x"), F.col("a") == F.col("x.node"))
@@ -165,23 +171,27 @@ def link_near_copies(docs: DataFrame, size: int = 5, similarity: float = 0.8, ro
             .mapInArrow(_confirmed(similarity), "a long, b long").write.parquet(f"{folder}/{name}-links")
         return spark.read.parquet(f"{folder}/{name}-links")
 
-    # first each node with the centre it collides with most
-    centres = postings.groupBy("posting").agg(F.min("node").alias("b"))
-    spokes = alike(postings.join(centres, "posting").where("node <> b").select(F.col("node").alias("a"), "b"))
-    nearest = spokes.groupBy("a").agg(F.max_by("b", F.struct("hits", "b")).alias("b"))
-    links = confirmed(nearest, "first")
-    groups = connected_components(links, f"{folder}/first-groups")
+    links, groups = None, None
+    for turn in range(TURNS):
+        # each node with the one it collides with most, of the centres of its lists that are in other groups
+        placed = place(groups)
+        centres = placed.groupBy("posting").agg(F.min("component").alias("centre"), F.min_by("node", "component").alias("b"))
+        spokes = alike(placed.join(centres, "posting").where("component <> centre").select(F.col("node").alias("a"), "b"))
+        nearest = spokes.groupBy("a").agg(F.max_by("b", F.struct("hits", "b")).alias("b"))
+        found = confirmed(nearest, f"turn-{turn}")
+        links = links.union(found) if links else found
+        groups = connected_components(links, f"{folder}/groups-{turn}")
 
     # then whatever still lies in different groups, over the lists that hold more than one
-    placed = postings.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    placed = place(groups)
     mixed_lists = placed.groupBy("posting").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo <> hi")
     placed = placed.join(mixed_lists.select("posting"), "posting").join(nodes.drop("row"), "node")
     across = placed.alias("x").join(placed.alias("y"), (F.col("x.posting") == F.col("y.posting"))
                                     & (F.col("x.component") < F.col("y.component"))
                                     & (_collisions("x", "y") >= matches) & _near_length("x.n", "y.n"))
     across = across.select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct()
-    links = links.union(confirmed(across, "second"))
-    groups = connected_components(links, f"{folder}/second-groups")
+    links = links.union(confirmed(across, "rest"))
+    groups = connected_components(links, f"{folder}/groups")
 
     signed = signed.drop("postings", *_PACKED)
     known = signed.where("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("least")).join(groups, "node", "left")
