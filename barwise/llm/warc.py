@@ -106,6 +106,9 @@ def write_archives(pages: DataFrame, folder: str, least_shared: int = 1000, shar
     sizes = spark.read.parquet(f"{folder}/sizes")
     heads = sizes.where(F.col("size") >= least_shared).groupBy("digest").agg(
         F.max("page_id").alias("head"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
+    # stored, so that Spark knows its size: while it is small, pages need no shuffle to meet it
+    heads.write.parquet(f"{folder}/heads")
+    heads = spark.read.parquet(f"{folder}/heads")
     low, high = sizes.agg(F.min("page_id"), F.max("page_id")).first()
     width = max(1, -(-((high or 0) - (low or 0) + 1) // BINS))
     bin_of = F.coalesce(F.floor((F.col("page_id") - F.lit(low or 0)) / width), F.lit(0)).cast("int")
