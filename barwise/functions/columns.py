@@ -60,9 +60,10 @@ def exact_mean(c: str | Column, window: WindowSpec) -> Column:
     """Mean over a window summed exactly as decimals, as a double.
 
     Used where means are compared with each other: equal inputs give equal
-    means whatever the row order, so ties stay ties.
+    means whatever the row order, so ties stay ties. Values of 1e20 and more do
+    not fit and are left out, as nulls are.
     """
-    return F.avg(col(c).cast("decimal(38,18)")).over(window).cast("double")
+    return F.avg(col(c).try_cast("decimal(38,18)")).over(window).cast("double")
 
 
 def div(a: str | Column, b: str | Column) -> Column:

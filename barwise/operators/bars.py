@@ -22,10 +22,13 @@ from barwise.functions.columns import (
     week_start,
 )
 
+# Bars taken from reply pages have no delivery number.
+LAST_DELIVERY = 2**63 - 1
+
 
 def first_delivery(raw: DataFrame, keys: list[str], order: str | Column, columns: list[str]) -> DataFrame:
-    """One row per key: the values of the row with the smallest ``order``."""
-    o = F.col(order) if isinstance(order, str) else order
+    """One row per key: the values of the row with the smallest ``order``; rows without one come last."""
+    o = F.coalesce(F.col(order), F.lit(LAST_DELIVERY)) if isinstance(order, str) else order
     return raw.groupBy(*keys).agg(*[F.min_by(c, o).alias(c) for c in columns])
 
 

@@ -17,7 +17,7 @@ from barwise.sources.configs import BASELINE_CONFIG
 # Confidence thresholds of the sweep.
 SWEEP_THRESHOLDS = (0.60, 0.62, 0.65, 0.68, 0.70, 0.72, 0.75, 0.78, 0.80)
 # Consensus cohorts at one confidence gate: (name, lowest level, highest level).
-COHORTS = (("level_2", 2, 2), ("level_3", 3, 3), ("level_2plus", 2, 3))
+COHORTS = (("level_2", 2, 2), ("level_3", 3, 3), ("level_2plus", 2, None))
 COHORT_CONFIDENCE = 0.70
 NEAR_MISS_BAND = (0.65, 0.70)
 ADOPT_ACCURACY = 0.70
@@ -271,7 +271,9 @@ def consensus_cohorts(flags: DataFrame, confidence: float = COHORT_CONFIDENCE) -
     ok, move = F.col("correct_inv"), F.abs(F.col("price_change_pct"))
     aggs = []
     for name, lo, hi in COHORTS:
-        t = (level >= lo) & (level <= hi) & (conf >= confidence)
+        t = (level >= lo) & (conf >= confidence)
+        if hi is not None:
+            t = t & (level <= hi)
         aggs += [
             _count_if(t).alias(f"{name}_n"),
             _count_if(t & ok).alias(f"{name}_c"),

@@ -151,7 +151,7 @@ def williams_r(df: DataFrame, periods=WILLIAMS_PERIODS) -> DataFrame:
         hh = F.max("high").over(w)
         ll = F.min("low").over(w)
         value = F.lit(-100.0) * div(hh - F.col("close"), hh - ll)
-        cols[f"williams_r_{n}"] = full_window(value, ["high", "low", "close"], n)
+        cols[f"williams_r_{n}"] = full_window(value, ["high", "low"], n)
     return df.withColumns(cols)
 
 
@@ -267,12 +267,12 @@ def fibonacci_levels(df: DataFrame) -> DataFrame:
 
 def candle_geometry(df: DataFrame) -> DataFrame:
     o, h, lo, c = (F.col(x) for x in ("open", "high", "low", "close"))
-    ok = o.isNotNull() & h.isNotNull() & lo.isNotNull() & c.isNotNull()
+    both = o.isNotNull() & c.isNotNull()  # greatest and least skip nulls
     return df.withColumns(
         {
-            "candle_body": F.when(ok, F.abs(c - o)),
-            "upper_shadow": F.when(ok, h - F.greatest(o, c)),
-            "lower_shadow": F.when(ok, F.least(o, c) - lo),
+            "candle_body": F.abs(c - o),
+            "upper_shadow": F.when(both, h - F.greatest(o, c)),
+            "lower_shadow": F.when(both, F.least(o, c) - lo),
         }
     )
 

@@ -198,7 +198,7 @@ def _williams_cols(periods=(14, 21, 28)) -> str:
     out = []
     for n in periods:
         hh, ll = f"max(high) {_w(n)}", f"min(low) {_w(n)}"
-        out.append(f"{_full(f'-100.0 * {_div(f'{hh} - close', f'{hh} - {ll}')}', ['high', 'low', 'close'], n)}"
+        out.append(f"{_full(f'-100.0 * {_div(f'{hh} - close', f'{hh} - {ll}')}', ['high', 'low'], n)}"
                    f" AS williams_r_{n}")
     return ",\n  ".join(out)
 
@@ -313,12 +313,9 @@ FIB_COLS = ",\n  ".join(
 
 FIBONACCI_LEVELS_SQL = f"WITH {CLEAN_WEEKLY} SELECT {_keyed(FIB_COLS)} FROM clean"
 
-CANDLE_COLS = """CASE WHEN open IS NOT NULL AND high IS NOT NULL AND low IS NOT NULL AND close IS NOT NULL
-    THEN abs(close - open) END AS candle_body,
-  CASE WHEN open IS NOT NULL AND high IS NOT NULL AND low IS NOT NULL AND close IS NOT NULL
-    THEN high - greatest(open, close) END AS upper_shadow,
-  CASE WHEN open IS NOT NULL AND high IS NOT NULL AND low IS NOT NULL AND close IS NOT NULL
-    THEN least(open, close) - low END AS lower_shadow"""
+CANDLE_COLS = """abs(close - open) AS candle_body,
+  CASE WHEN open IS NOT NULL AND close IS NOT NULL THEN high - greatest(open, close) END AS upper_shadow,
+  CASE WHEN open IS NOT NULL AND close IS NOT NULL THEN least(open, close) - low END AS lower_shadow"""
 
 CANDLE_GEOMETRY_SQL = f"WITH {CLEAN_WEEKLY} SELECT {_keyed(CANDLE_COLS)} FROM clean"
 

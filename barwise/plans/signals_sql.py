@@ -250,7 +250,7 @@ FROM flags f JOIN th ON f.consensus_level >= 2 AND f.avg_confidence >= th.thresh
 GROUP BY f.series_id, th.threshold"""
 
 CONSENSUS_COHORTS_SQL = f"""{BASE},
-cohorts AS (SELECT * FROM (VALUES ('level_2', 2, 2), ('level_3', 3, 3), ('level_2plus', 2, 3)) c(cohort, lo, hi))
+cohorts AS (SELECT * FROM (VALUES ('level_2', 2, 2), ('level_3', 3, 3), ('level_2plus', 2, 1000000)) c(cohort, lo, hi))
 SELECT f.series_id, c.cohort, count(*) AS n_trades, avg(correct_inv::INT::DOUBLE) AS accuracy,
   sum(CASE WHEN correct_inv THEN abs(price_change_pct) ELSE -abs(price_change_pct) END) AS net_pnl_pct,
   COALESCE(avg(abs(price_change_pct)) FILTER (WHERE correct_inv), 0.0) AS avg_win_pct,

@@ -13,8 +13,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Refuse configuration tables larger than this; they are meant to be small.
-MAX_CONFIGS = 1000
 BASELINE_CONFIG = "c2_conf70_inv"
 
 
@@ -34,11 +32,7 @@ class StrategyConfig:
 
 
 def load_strategy_configs(df: DataFrame) -> list[StrategyConfig]:
-    rows = df.select("config_id", "min_consensus", "min_confidence", "inverse", "feature_lag").limit(
-        MAX_CONFIGS + 1
-    ).collect()
-    if len(rows) > MAX_CONFIGS:
-        raise ValueError(f"more than {MAX_CONFIGS} strategy configurations")
+    rows = df.select("config_id", "min_consensus", "min_confidence", "inverse", "feature_lag").collect()
     return [
         StrategyConfig(r.config_id, int(r.min_consensus), float(r.min_confidence), bool(r.inverse), int(r.feature_lag))
         for r in sorted(rows, key=lambda r: r.config_id)

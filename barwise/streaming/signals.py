@@ -20,6 +20,10 @@ from barwise.streaming.store import _overwrite_partitions, run_available
 
 VOTE_COLUMNS = ("series_id", "ts", "model", "p_up", "run_id", "scored_at")
 BAR_COLUMNS = ("series_id", "ts", "open", "high", "low", "close", "volumefrom", "volumeto", "ingest_seq")
+# Stated, since one of the stores is still empty when only votes or only bars have come.
+VOTE_STORE = "series_id string, ts timestamp, model string, p_up double, run_id string, scored_at timestamp, batch long"
+BAR_STORE = ("series_id string, ts timestamp, open double, high double, low double, close double, volumefrom double, "
+             "volumeto double, ingest_seq long, batch long")
 SIGNAL_COLUMNS = ("series_id", "ts", "close", "grade", "direction", "consensus_level", "avg_confidence",
                   "position_size")
 
@@ -33,10 +37,10 @@ def tagged(votes: DataFrame, bars: DataFrame) -> DataFrame:
 
 def _refresh(spark: SparkSession, root: str, series: DataFrame) -> DataFrame:
     """Live signals of the given series, from their latest bar and that bar's votes."""
-    bars = spark.read.parquet(f"{root}/bars").join(series, SERIES, "left_semi")
+    bars = spark.read.schema(BAR_STORE).parquet(f"{root}/bars").join(series, SERIES, "left_semi")
     last_ts = bars.groupBy(SERIES).agg(F.max(TS).alias(TS))
     last_bars = clean_bars(bars.join(last_ts, [SERIES, TS], "left_semi").drop("batch"))
-    votes = spark.read.parquet(f"{root}/votes").join(last_ts, [SERIES, TS], "left_semi").drop("batch")
+    votes = spark.read.schema(VOTE_STORE).parquet(f"{root}/votes").join(last_ts, [SERIES, TS], "left_semi").drop("batch")
     return latest_signals(last_bars, vote_consensus(latest_votes(votes)))
 
 
