@@ -1,18 +1,21 @@
 """Link near-duplicate texts with an inverted join over MinHash signatures.
 
-A text's set of word shingles gets a signature of 128 minima. Texts are posted
-under the (coordinate, value) pairs of the first 32; two similar texts collide in
-most of them. The join is kept small in three ways that lose no link:
+A text's set of word shingles gets a signature of 32 minima and is posted under
+each (coordinate, value) pair; two similar texts collide in most of them. The
+join is kept small in ways that lose no link:
 
 * Texts with equal sets are one node from the start, so heaps of copies cost nothing.
 * Two signatures with m equal values share one among any 33 - m of their own, so
   each node is posted only under that many, the rarest: values that stem from
   widely shared passages are skipped.
-* Groups are first joined through one centre for each posting list, in a few
-  turns. Then all pairs that are still in different groups are looked for.
-
-Collisions are counted over the whole signature, on one byte of each minimum, and
-every pair above the match threshold is confirmed on the full shingle sets.
+* Each node first hangs on the most typical node of its posting lists, if they are
+  similar. Only pairs that this leaves in different groups are looked for then.
+* A pair above the match threshold must also pass a test of its odd sketches: one
+  bit for each of 1,024 hash buckets, set if an odd number of shingles fall there.
+  Two sketches never differ in more bits than their sets differ in shingles, so a
+  pair that differs in too many cannot be similar.
+
+What is left is confirmed on the full shingle sets.
 """
 
 from __future__ import annotations
@@ -28,63 +31,58 @@ from barwise.llm.components import connected_components
 from barwise.llm.text import first_of_each, mixed, pieces, shingles
 from barwise.sources.tables import run_folder
 
-COORDINATES = 128
-POSTED = 32
-TURNS = 3
+COORDINATES = 32
 _FACTORS = np.random.default_rng(3).integers(1, 2**63, COORDINATES, dtype=np.uint64) | np.uint64(1)
-_PACKED = [f"s{k}" for k in range(COORDINATES // 8)]
+_MINIMA = [f"m{k}" for k in range(COORDINATES // 8)]  # one byte of each
+_ODD = [f"o{k}" for k in range(16)]  # 64 bits of the sketch in each
 
 
 def _signatures(size: int):
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            n = batch.num_rows
-            node, many = np.zeros(n, np.uint64), np.zeros(n, np.int64)
-            minima = np.zeros((n, COORDINATES), np.uint64)
             for row, data, offsets in pieces(batch.column("text")):
+                n = len(offsets) - 1
                 values, edges = shingles(data, offsets, size)
-                if not len(values):
-                    continue
                 distinct = first_of_each(values, edges)
-                sums = np.concatenate([[0], np.cumsum(distinct)])
-                rows = row + np.flatnonzero(np.diff(edges))
-                at = edges[:-1][np.diff(edges) > 0]
-                many[row : row + len(edges) - 1] = np.diff(sums[edges])
-                node[rows] = mixed(np.add.reduceat(np.where(distinct, mixed(values), np.uint64(0)), at) + many[rows].astype(np.uint64))
-                for k, factor in enumerate(_FACTORS):
-                    minima[rows, k] = np.minimum.reduceat(values * factor, at)
-            postings = mixed(minima[:, :POSTED] + np.arange(POSTED, dtype=np.uint64)).view(np.int64)
-            packed = (minima >> np.uint64(40)).astype(np.uint8).view(np.int64)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("row"), batch.column("doc_id"), pa.array(many), pa.array(node.view(np.int64)),
-                 *[pa.array(packed[:, k]) for k in range(len(_PACKED))],
-                 pa.ListArray.from_arrays(pa.array(np.arange(n + 1, dtype=np.int32) * POSTED), pa.array(postings.ravel()))],
-                ["row", "doc_id", "n_shingles", "node", *_PACKED, "postings"])
+                values, edges = values[distinct], np.concatenate([[0], np.cumsum(distinct)])[edges]
+                many = np.diff(edges)
+                full = np.flatnonzero(many)
+                at = edges[full]
+                node = np.zeros(n, np.uint64)
+                minima, odd = np.zeros((n, COORDINATES), np.uint64), np.zeros((n, len(_ODD)), np.uint64)
+                if len(full):
+                    spread = mixed(values)
+                    node[full] = mixed(np.add.reduceat(spread, at) + many[full].astype(np.uint64))
+                    for k, factor in enumerate(_FACTORS):
+                        minima[full, k] = np.minimum.reduceat(values * factor, at)
+                    part, bit = spread >> np.uint64(60), np.uint64(1) << (spread >> np.uint64(54) & np.uint64(63))
+                    for k in range(len(_ODD)):
+                        odd[full, k] = np.bitwise_xor.reduceat(np.where(part == k, bit, np.uint64(0)), at)
+                postings = mixed(minima + np.arange(COORDINATES, dtype=np.uint64)).view(np.int64)
+                packed = (minima >> np.uint64(40)).astype(np.uint8).view(np.int64)
+                sets = values.tobytes()
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("row").slice(row, n), batch.column("doc_id").slice(row, n), pa.array(many), pa.array(node.view(np.int64)),
+                     *[pa.array(packed[:, k]) for k in range(len(_MINIMA))], *[pa.array(odd[:, k].view(np.int64)) for k in range(len(_ODD))],
+                     pa.ListArray.from_arrays(pa.array(np.arange(n + 1, dtype=np.int32) * COORDINATES), pa.array(postings.ravel())),
+                     pa.array([sets[8 * a : 8 * b] for a, b in zip(edges[:-1].tolist(), edges[1:].tolist())], pa.binary())],
+                    ["row", "doc_id", "n_shingles", "node", *_MINIMA, *_ODD, "postings", "shingles"])
 
     return sign
 
 
-def _collisions(a: str, b: str) -> Column:
-    """Equal bytes in the packed signatures of two sides."""
-    differ = F.lit(0)
-    for s in _PACKED:
+def _may_be_similar(a: str, b: str, similarity: float, matches: int) -> Column:
+    """Whether two nodes collide often enough and their sketches allow the similarity."""
+    unequal = apart = F.lit(0)
+    for s in _MINIMA:
         x = F.col(f"{a}.{s}").bitwiseXOR(F.col(f"{b}.{s}"))
         for shift in (4, 2, 1):  # the lowest bit of each byte tells whether the byte has any
             x = x.bitwiseOR(F.shiftrightunsigned(x, shift))
-        differ = differ + F.bit_count(x.bitwiseAND(F.lit(0x0101010101010101)))
-    return F.lit(COORDINATES) - differ
-
-
-def _sets(size: int):
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row, data, offsets in pieces(batch.column("text")):
-                values, edges = shingles(data, offsets, size)
-                sets = [np.unique(values[a:b]).tobytes() for a, b in zip(edges[:-1], edges[1:])]
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("node").slice(row, len(sets)), pa.array(sets, pa.binary())], ["node", "shingles"])
-
-    return pack
+        unequal = unequal + F.bit_count(x.bitwiseAND(F.lit(0x0101010101010101)))
+    for s in _ODD:
+        apart = apart + F.bit_count(F.col(f"{a}.{s}").bitwiseXOR(F.col(f"{b}.{s}")))
+    most = (F.col(f"{a}.n") + F.col(f"{b}.n")) * ((1 - similarity) / (1 + similarity)) + 1e-6
+    return (F.abs(F.col(f"{a}.n") - F.col(f"{b}.n")) <= most) & (apart <= most) & (unequal <= COORDINATES - matches)
 
 
 def _confirmed(similarity: float):
@@ -110,97 +108,72 @@ def link_near_copies(docs: DataFrame, size: int = 5, similarity: float = 0.8, ro
     n_shingles, component_id, kept``: the component id is the smallest id
     reachable over links, and that document is the one kept. A null text, or one
     without words, has 0 shingles and stands alone. Rows that repeat an id share
-    its fate. ``row`` names a column of a stored table that numbers its rows; without
-    one, the texts are stored and numbered first.
+    its fate. ``row`` names a column that numbers the rows; without one they get
+    numbers of their own.
     """
     spark, folder = docs.sparkSession, run_folder(docs.sparkSession, "near")
-    if row:
-        docs = docs.withColumn("row", F.col(row))
-    else:
-        docs.select("doc_id", "text", F.monotonically_increasing_id().alias("row")) \
-            .write.option("compression", "zstd").parquet(f"{folder}/texts")
-        docs = spark.read.parquet(f"{folder}/texts")
-    texts = docs.select("row", "doc_id", F.coalesce("text", F.lit("")).alias("text"))
+
+    def stored(frame: DataFrame, name: str) -> DataFrame:
+        frame.write.parquet(f"{folder}/{name}")
+        return spark.read.parquet(f"{folder}/{name}")
+
+    number = F.col(row) if row else F.monotonically_increasing_id()
+    texts = docs.select(number.alias("row"), "doc_id", F.coalesce("text", F.lit("")).alias("text"))
     id_type = texts.schema["doc_id"].dataType.simpleString()
-    texts.mapInArrow(_signatures(size), f"row long, doc_id {id_type}, n_shingles long, node long, "
-                     + ", ".join(f"{s} long" for s in _PACKED) + ", postings array<long>").write.parquet(f"{folder}/signed")
-    signed = spark.read.parquet(f"{folder}/signed")
+    signed = stored(texts.mapInArrow(
+        _signatures(size), f"row long, doc_id {id_type}, n_shingles long, node long, "
+        + ", ".join(f"{s} long" for s in [*_MINIMA, *_ODD]) + ", postings array<long>, shingles binary"), "signed")
     # one row for each different set; its signature follows from the set
-    signed.where("n_shingles > 0").groupBy("node").agg(
-        F.min("row").alias("row"), F.min("n_shingles").alias("n"), *[F.min(s).alias(s) for s in _PACKED]
-    ).write.parquet(f"{folder}/nodes")
-    nodes = spark.read.parquet(f"{folder}/nodes")
+    nodes = stored(signed.where("n_shingles > 0").groupBy("node").agg(
+        F.min("row").alias("row"), F.min("doc_id").alias("least"), F.min("n_shingles").alias("n"),
+        *[F.min(s).alias(s) for s in [*_MINIMA, *_ODD]]), "nodes")
+    signatures = nodes.drop("row", "least")
 
-    # fewer than one in 10,000 pairs at the similarity sought has fewer collisions than these
-    posted, matches = (int(k * similarity - 4.6 * (k * similarity * (1 - similarity)) ** 0.5) for k in (POSTED, COORDINATES))
+    # fewer than one in 10,000 pairs at the similarity sought has fewer collisions than this
+    matches = int(COORDINATES * similarity - 4.6 * (COORDINATES * similarity * (1 - similarity)) ** 0.5)
     places = signed.join(nodes.select("row"), "row", "left_semi").select("node", F.explode("postings").alias("posting"))
     shared = places.groupBy("posting").agg(F.count("node").alias("length")).where("length > 1")
     # values of one text alone find nothing, but they come first among a node's rarest
     common = places.join(shared, "posting").groupBy("node").agg(
         F.array_sort(F.collect_list(F.struct("length", "posting"))).alias("all"))
-    common.select("node", F.explode(F.slice("all", 1, F.greatest(F.lit(0), F.size("all") - (posted - 1)))).alias("p")) \
-        .select("node", "p.posting").write.parquet(f"{folder}/postings")
-    postings = spark.read.parquet(f"{folder}/postings")
-
-    def place(groups: DataFrame | None) -> DataFrame:
-        if groups is None:
-            return postings.withColumn("component", F.col("node"))
-        return postings.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-
-    def alike(pairs: DataFrame) -> DataFrame:
-        """Pairs ``a, b`` of nodes that collide often enough to be looked at."""
-        return (pairs.distinct().join(nodes.alias("x"), F.col("a") == F.col("x.node"))
-                .join(nodes.alias("y"), F.col("b") == F.col("y.node"))
-                .where((_collisions("x", "y") >= matches) & _near_length("x.n", "y.n"))
-                .select("a", "b", _collisions("x", "y").alias("hits")))
-
-    def _near_length(a: str, b: str) -> Column:
-        return F.least(F.col(a), F.col(b)) >= F.greatest(F.col(a), F.col(b)) * (similarity - 1e-9)
+    rarest = F.slice("all", 1, F.greatest(F.lit(0), F.size("all") - (matches - 1)))
+    typical = F.aggregate("all", F.lit(0).cast("long"), lambda total, p: total + p["length"])
+    postings = stored(common.select("node", typical.alias("typical"), F.explode(rarest).alias("p"))
+                      .select("node", "typical", "p.posting"), "postings")
 
     def confirmed(pairs: DataFrame, name: str) -> DataFrame:
         """Those whose full sets are similar."""
-        pairs.write.parquet(f"{folder}/{name}-pairs")
-        pairs = spark.read.parquet(f"{folder}/{name}-pairs")
+        pairs = stored(pairs, f"{name}-pairs")
         wanted = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
-        rows = nodes.join(wanted, "node").select("node", "row")
-        texts.select("row", "text").join(rows, "row").select("node", "text").mapInArrow(
-            _sets(size), "node long, shingles binary").write.parquet(f"{folder}/{name}-sets")
-        sets = spark.read.parquet(f"{folder}/{name}-sets")
-        pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("of_a")), "a").join(
-            sets.select(F.col("node").alias("b"), F.col("shingles").alias("of_b")), "b").select("a", "b", "of_a", "of_b") \
-            .mapInArrow(_confirmed(similarity), "a long, b long").write.parquet(f"{folder}/{name}-links")
-        return spark.read.parquet(f"{folder}/{name}-links")
-
-    links, groups = None, None
-    for turn in range(TURNS):
-        # each node with the one it collides with most, of the centres of its lists that are in other groups
-        placed = place(groups)
-        centres = placed.groupBy("posting").agg(F.min("component").alias("centre"), F.min_by("node", "component").alias("b"))
-        spokes = alike(placed.join(centres, "posting").where("component <> centre").select(F.col("node").alias("a"), "b"))
-        nearest = spokes.groupBy("a").agg(F.max_by("b", F.struct("hits", "b")).alias("b"))
-        found = confirmed(nearest, f"turn-{turn}")
-        links = links.union(found) if links else found
-        groups = connected_components(links, f"{folder}/groups-{turn}")
+        sets = stored(signed.select("row", "shingles").join(nodes.select("node", "row").join(wanted, "node"), "row")
+                      .select("node", "shingles"), f"{name}-sets")
+        return stored(
+            pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("of_a")), "a")
+            .join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("of_b")), "b")
+            .select("a", "b", "of_a", "of_b").mapInArrow(_confirmed(similarity), "a long, b long"), f"{name}-links")
+
+    centres = postings.groupBy("posting").agg(F.max(F.struct("typical", "node")).alias("centre"))
+    spokes = postings.join(centres, "posting").where("node <> centre.node").select(F.col("node").alias("a"), "centre").distinct()
+    spokes = spokes.join(signatures.alias("x"), F.col("a") == F.col("x.node")).join(
+        signatures.alias("y"), F.col("centre.node") == F.col("y.node")).where(_may_be_similar("x", "y", similarity, matches))
+    hung = confirmed(spokes.groupBy("a").agg(F.max("centre").alias("centre")).select("a", F.col("centre.node").alias("b")), "hung")
 
     # then whatever still lies in different groups, over the lists that hold more than one
-    placed = place(groups)
-    mixed_lists = placed.groupBy("posting").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo <> hi")
-    placed = placed.join(mixed_lists.select("posting"), "posting").join(nodes.drop("row"), "node")
-    across = placed.alias("x").join(placed.alias("y"), (F.col("x.posting") == F.col("y.posting"))
-                                    & (F.col("x.component") < F.col("y.component"))
-                                    & (_collisions("x", "y") >= matches) & _near_length("x.n", "y.n"))
+    placed = postings.join(hung.select(F.col("a").alias("node"), F.col("b").alias("hook")), "node", "left").select(
+        "node", "posting", F.coalesce("hook", "node").alias("hook"))
+    open_lists = placed.groupBy("posting").agg(F.min("hook").alias("lo"), F.max("hook").alias("hi")).where("lo <> hi")
+    placed = placed.join(open_lists.select("posting"), "posting").join(signatures, "node")
+    across = placed.alias("x").join(placed.alias("y"), (F.col("x.posting") == F.col("y.posting")) & (F.col("x.hook") < F.col("y.hook"))
+                                    & _may_be_similar("x", "y", similarity, matches))
     across = across.select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct()
-    links = links.union(confirmed(across, "rest"))
-    groups = connected_components(links, f"{folder}/groups")
-
-    signed = signed.drop("postings", *_PACKED)
-    known = signed.where("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("least")).join(groups, "node", "left")
-    component = F.coalesce("component", "node")
-    named = known.groupBy(component.alias("component")).agg(F.min("least").alias("component_id"))
-    known.select("node", component.alias("component")).join(named, "component").select("node", "component_id") \
-        .write.parquet(f"{folder}/named")
+    groups = connected_components(hung.union(confirmed(across, "across")), f"{folder}/groups")
+
+    known = nodes.select("node", "least").join(groups, "node")
+    named = known.groupBy("component").agg(F.min("least").alias("component_id"))
+    linked = stored(known.join(named, "component").select("node", "component_id"), "linked")
+    names = nodes.select("node", "least").join(linked, "node", "left").select("node", F.coalesce("component_id", "least").alias("component_id"))
     component_id = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
-    return signed.join(spark.read.parquet(f"{folder}/named"), "node", "left").select(
+    return signed.select("row", "doc_id", "n_shingles", "node").join(names, "node", "left").select(
         "row", "doc_id", "n_shingles", component_id.alias("component_id"),
         F.coalesce(component_id == F.col("doc_id"), F.lit(True)).alias("kept"))
 
