@@ -32,27 +32,35 @@ from barwise.llm.text import first_of_each, mixed, pieces, shingles
 from barwise.sources.tables import run_folder
 
 COORDINATES = 32
+MOST_SENT = 500_000  # ids of eight bytes that are broadcast; more are shuffled
 _FACTORS = np.random.default_rng(3).integers(1, 2**63, COORDINATES, dtype=np.uint64) | np.uint64(1)
 _MINIMA = [f"m{k}" for k in range(COORDINATES // 8)]  # one byte of each
 _ODD = [f"o{k}" for k in range(16)]  # 64 bits of the sketch in each
 
 
+def _distinct(data: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each text's different shingles, how many lie before each text, and a hash of each set (0: empty)."""
+    values, edges = shingles(data, offsets, size)
+    distinct = first_of_each(values, edges)
+    values, edges = values[distinct], np.concatenate([[0], np.cumsum(distinct)])[edges]
+    node, full = np.zeros(len(edges) - 1, np.uint64), np.flatnonzero(np.diff(edges))
+    if len(full):
+        node[full] = mixed(np.add.reduceat(mixed(values), edges[full]) + np.diff(edges)[full].astype(np.uint64))
+    return values, edges, node.view(np.int64)
+
+
 def _signatures(size: int):
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, data, offsets in pieces(batch.column("text")):
                 n = len(offsets) - 1
-                values, edges = shingles(data, offsets, size)
-                distinct = first_of_each(values, edges)
-                values, edges = values[distinct], np.concatenate([[0], np.cumsum(distinct)])[edges]
+                values, edges, node = _distinct(data, offsets, size)
                 many = np.diff(edges)
                 full = np.flatnonzero(many)
                 at = edges[full]
-                node = np.zeros(n, np.uint64)
                 minima, odd = np.zeros((n, COORDINATES), np.uint64), np.zeros((n, len(_ODD)), np.uint64)
                 if len(full):
                     spread = mixed(values)
-                    node[full] = mixed(np.add.reduceat(spread, at) + many[full].astype(np.uint64))
                     for k, factor in enumerate(_FACTORS):
                         minima[full, k] = np.minimum.reduceat(values * factor, at)
                     part, bit = spread >> np.uint64(60), np.uint64(1) << (spread >> np.uint64(54) & np.uint64(63))
@@ -60,17 +68,27 @@ def _signatures(size: int):
                         odd[full, k] = np.bitwise_xor.reduceat(np.where(part == k, bit, np.uint64(0)), at)
                 postings = mixed(minima + np.arange(COORDINATES, dtype=np.uint64)).view(np.int64)
                 packed = (minima >> np.uint64(40)).astype(np.uint8).view(np.int64)
-                sets = values.tobytes()
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("row").slice(row, n), batch.column("doc_id").slice(row, n), pa.array(many), pa.array(node.view(np.int64)),
+                    [batch.column("row").slice(row, n), batch.column("doc_id").slice(row, n), pa.array(many), pa.array(node),
                      *[pa.array(packed[:, k]) for k in range(len(_MINIMA))], *[pa.array(odd[:, k].view(np.int64)) for k in range(len(_ODD))],
-                     pa.ListArray.from_arrays(pa.array(np.arange(n + 1, dtype=np.int32) * COORDINATES), pa.array(postings.ravel())),
-                     pa.array([sets[8 * a : 8 * b] for a, b in zip(edges[:-1].tolist(), edges[1:].tolist())], pa.binary())],
-                    ["row", "doc_id", "n_shingles", "node", *_MINIMA, *_ODD, "postings", "shingles"])
+                     pa.ListArray.from_arrays(pa.array(np.arange(n + 1, dtype=np.int32) * COORDINATES), pa.array(postings.ravel()))],
+                    ["row", "doc_id", "n_shingles", "node", *_MINIMA, *_ODD, "postings"])
 
     return sign
 
 
+def _sets(size: int):
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, data, offsets in pieces(batch.column("text")):
+                values, edges, node = _distinct(data, offsets, size)
+                packed, at = values.tobytes(), (8 * edges).tolist()
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(node), pa.array([packed[a:b] for a, b in zip(at[:-1], at[1:])], pa.binary())], ["node", "shingles"])
+
+    return pack
+
+
 def _may_be_similar(a: str, b: str, similarity: float, matches: int) -> Column:
     """Whether two nodes collide often enough and their sketches allow the similarity."""
     unequal = apart = F.lit(0)
@@ -122,7 +140,7 @@ def link_near_copies(docs: DataFrame, size: int = 5, similarity: float = 0.8, ro
     id_type = texts.schema["doc_id"].dataType.simpleString()
     signed = stored(texts.mapInArrow(
         _signatures(size), f"row long, doc_id {id_type}, n_shingles long, node long, "
-        + ", ".join(f"{s} long" for s in [*_MINIMA, *_ODD]) + ", postings array<long>, shingles binary"), "signed")
+        + ", ".join(f"{s} long" for s in [*_MINIMA, *_ODD]) + ", postings array<long>"), "signed")
     # one row for each different set; its signature follows from the set
     nodes = stored(signed.where("n_shingles > 0").groupBy("node").agg(
         F.min("row").alias("row"), F.min("doc_id").alias("least"), F.min("n_shingles").alias("n"),
@@ -144,9 +162,11 @@ def link_near_copies(docs: DataFrame, size: int = 5, similarity: float = 0.8, ro
     def confirmed(pairs: DataFrame, name: str) -> DataFrame:
         """Those whose full sets are similar."""
         pairs = stored(pairs, f"{name}-pairs")
-        wanted = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
-        sets = stored(signed.select("row", "shingles").join(nodes.select("node", "row").join(wanted, "node"), "row")
-                      .select("node", "shingles"), f"{name}-sets")
+        wanted = stored(pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct(), f"{name}-wanted")
+        # sets are larger than texts: while the wanted ones are few enough to send round, only theirs are shuffled
+        few = F.broadcast(wanted) if wanted.count() <= MOST_SENT else wanted
+        sets = stored(texts.select("text").mapInArrow(_sets(size), "node long, shingles binary").join(few, "node", "left_semi")
+                      .dropDuplicates(["node"]), f"{name}-sets")
         return stored(
             pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("of_a")), "a")
             .join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("of_b")), "b")
