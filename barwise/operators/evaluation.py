@@ -116,6 +116,27 @@ def config_performance(ledger: DataFrame) -> DataFrame:
     )
 
 
+def quorum_rule_study(ledger: DataFrame) -> DataFrame:
+    """Each configuration's results under its stated quorum and under the ``auto`` one that is applied.
+
+    Takes ledger rows with their ``quorum``, every configuration once under each rule.
+    """
+    sides = {"stated": "stated", "applied": "auto"}
+    weeks = ledger.groupBy(*KEYS, TS).agg(*[
+        F.max(F.when((F.col("quorum") == rule) & F.col("should_trade"), F.struct("correct", "pnl_pct"))).alias(side)
+        for side, rule in sides.items()])
+    traded = {side: F.col(side).isNotNull() for side in sides}
+    stats = weeks.groupBy(*KEYS).agg(
+        *[_count_if(traded[s]).alias(f"{s}_trades") for s in sides],
+        _count_if(traded["applied"] & ~traded["stated"]).alias("added_trades"),
+        _count_if(traded["stated"] & ~traded["applied"]).alias("dropped_trades"),
+        *[_count_if(F.col(f"{s}.correct")).alias(f"__{s}_correct") for s in sides],
+        *[F.coalesce(F.sum(f"{s}.pnl_pct"), F.lit(0.0)).alias(f"{s}_pnl_pct") for s in sides])
+    accuracy = [F.when(F.col(f"{s}_trades") > 0, F.col(f"__{s}_correct") / F.col(f"{s}_trades")).alias(f"{s}_accuracy") for s in sides]
+    return stats.select(*KEYS, "stated_trades", "applied_trades", "added_trades", "dropped_trades", *accuracy,
+                        "stated_pnl_pct", "applied_pnl_pct")
+
+
 def compare_configs(ledger: DataFrame, baseline: str = BASELINE_CONFIG) -> DataFrame:
     """Each configuration against the baseline configuration of the same series.
 
@@ -222,7 +243,7 @@ def inverse_diagnostic(ledger: DataFrame, follow_configs: list[str]) -> DataFram
     )
 
 
-def _signal_stats(flags: DataFrame, thresholds, keys=(SERIES,)) -> DataFrame:
+def _signal_stats(flags: DataFrame, thresholds, keys=(SERIES,), extra=()) -> DataFrame:
     """Per group of ``keys``: signal count and, per threshold, trades, hits, mean winning move, longs."""
     level, conf = F.col("consensus_level"), F.col("avg_confidence")
     aggs = [F.count(F.lit(1)).alias("n_signals")]
@@ -234,7 +255,7 @@ def _signal_stats(flags: DataFrame, thresholds, keys=(SERIES,)) -> DataFrame:
             F.avg(F.when(t & F.col("correct_inv"), F.abs(F.col("price_change_pct")))).alias(f"w{i}"),
             _count_if(t & (F.col("inv_pred") == 1)).alias(f"l{i}"),
         ]
-    return flags.groupBy(*keys).agg(*aggs)
+    return flags.groupBy(*keys).agg(*aggs, *extra)
 
 
 def threshold_sweep(flags: DataFrame, thresholds=SWEEP_THRESHOLDS, keys=(SERIES,)) -> DataFrame:
@@ -331,16 +352,13 @@ def _gate_choice(trades, accuracy):
 def threshold_study(flags: DataFrame, band=NEAR_MISS_BAND) -> DataFrame:
     """Per series: signals, trades and accuracy at 0.65 / 0.68 / 0.70, the recommended gate, near misses."""
     ths = (0.65, 0.68, 0.70)
-    stats = _signal_stats(flags, ths)
     lo, hi = band
-    near = flags.groupBy(SERIES).agg(
-        _count_if((F.col("consensus_level") >= 2) & (F.col("avg_confidence") >= lo) & (F.col("avg_confidence") < hi))
-        .alias("n_near_miss")
-    )
+    near = (F.col("consensus_level") >= 2) & (F.col("avg_confidence") >= lo) & (F.col("avg_confidence") < hi)
+    stats = _signal_stats(flags, ths, extra=[_count_if(near).alias("n_near_miss")])
     trades = [F.col(f"t{i}") for i in range(3)]
     acc = [F.when(F.col(f"t{i}") > 0, F.col(f"c{i}") / F.col(f"t{i}")) for i in range(3)]
     recommended, verdict = _gate_choice(trades, acc)
-    out = stats.select(
+    return stats.select(
         SERIES,
         "n_signals",
         trades[0].alias("trades_65"),
@@ -351,17 +369,19 @@ def threshold_study(flags: DataFrame, band=NEAR_MISS_BAND) -> DataFrame:
         acc[2].alias("accuracy_70"),
         recommended.alias("recommended"),
         verdict.alias("verdict_68"),
+        "n_near_miss",
     )
-    return out.join(near, SERIES, "inner")
 
 
 def recommend_config(flags: DataFrame) -> DataFrame:
     return threshold_study(flags).select(SERIES, "recommended", "verdict_68")
 
 
-def tier_performance(flags: DataFrame, tiers: DataFrame) -> DataFrame:
-    """Per series with signals: trades, hits and size-weighted P&L of each tier and in total."""
-    graded = flags.select(SERIES, TS).join(tiers, [SERIES, TS], "left")
+def tier_performance(graded: DataFrame) -> DataFrame:
+    """Per series with signals: trades, hits and size-weighted P&L of each tier and in total.
+
+    Takes every signal with its grade (null outside all tiers), so a series without a tier keeps its rows.
+    """
     g = F.col("grade")
     weighted = F.col("pnl_pct") * F.col("position_size") / F.lit(10.0)
     aggs = []

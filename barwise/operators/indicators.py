@@ -86,13 +86,15 @@ def macd(df: DataFrame, sets=MACD_SETS, mode: str = "adjusted", names=None) -> D
     names = names or {s: (f"macd_{s[0]}_{s[1]}_{s[2]}", f"macd_{s[0]}_{s[1]}_{s[2]}_signal",
                           f"macd_{s[0]}_{s[1]}_{s[2]}_hist") for s in sets}
     spans = sorted({n for f, s, _ in sets for n in (f, s)})
-    df = with_ema(df, [EmaSpec("close", n, mode, f"__macd_ema_{n}") for n in spans])
+    # A line is the difference of two averages, so closes can be measured from the first one: equal closes give exactly 0.
+    df = df.withColumn("__macd_close", F.col("close") - F.first("close", ignorenulls=True).over(running()))
+    df = with_ema(df, [EmaSpec("__macd_close", n, mode, f"__macd_ema_{n}") for n in spans])
     df = df.withColumns({names[s][0]: F.col(f"__macd_ema_{s[0]}") - F.col(f"__macd_ema_{s[1]}") for s in sets})
     # Lines of weight-normalised or recursive EMAs exist wherever the close does.
     shared = "close" if mode in ("adjusted", "recursive") else None
     df = with_ema(df, [EmaSpec(names[s][0], s[2], mode, names[s][1], shared) for s in sets])
     df = df.withColumns({names[s][2]: F.col(names[s][0]) - F.col(names[s][1]) for s in sets})
-    return df.drop(*[f"__macd_ema_{n}" for n in spans])
+    return df.drop("__macd_close", *[f"__macd_ema_{n}" for n in spans])
 
 
 def rsi(df: DataFrame, periods=RSI_PERIODS, flat: str = "null", prefix: str = "rsi") -> DataFrame:

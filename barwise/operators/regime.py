@@ -125,11 +125,12 @@ def regime_classify(df: DataFrame) -> DataFrame:
 def _restarted_macd_hist(fast: int = 12, slow: int = 26, signal: int = 9, rows: int = TRAILING_ROWS):
     """MACD histogram of recursive EMAs that restart ``rows - 1`` bars back.
 
-    The non-null closes of the frame are folded in order with a struct
-    accumulator, so each bar costs ``rows`` steps and no more.
+    The non-null closes of the frame, measured from the first, are folded in
+    order with a struct accumulator, so each bar costs ``rows`` steps and no
+    more, and equal closes give exactly 0.
     """
     af, asl, ag = (2.0 / (n + 1.0) for n in (fast, slow, signal))
-    fold = f"""aggregate(__tr_closes,
+    fold = f"""aggregate(transform(__tr_closes, x -> x - __tr_closes[0]),
         named_struct('n', 0, 'f', 0D, 's', 0D, 'g', 0D),
         (acc, x) -> CASE WHEN acc.n = 0
             THEN named_struct('n', 1, 'f', x, 's', x, 'g', 0D)

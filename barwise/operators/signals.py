@@ -59,8 +59,16 @@ def vote_consensus(votes: DataFrame) -> DataFrame:
     )
 
 
-def _gate(level, confidence, cfg) -> F.Column:
-    return (level >= cfg["min_consensus"]) & (confidence >= cfg["min_confidence"])
+def required_level(votes, cfg) -> F.Column:
+    """Votes that must agree: ``min_consensus``, or under the ``auto`` quorum two thirds of fewer than five votes."""
+    auto = (cfg["quorum"] == "auto") & (votes < 5)
+    return F.when(auto, F.greatest(F.lit(2), F.floor(F.lit(0.67) * votes))).otherwise(cfg["min_consensus"])
+
+
+def _gate(votes, cfg) -> F.Column:
+    """Whether a consensus passes a configuration; ``votes`` gives its columns by name."""
+    enough = votes["consensus_level"] >= required_level(votes["up_votes"] + votes["down_votes"], cfg)
+    return enough & (votes["avg_confidence"] >= cfg["min_confidence"])
 
 
 def _final(prediction, cfg) -> F.Column:
@@ -77,7 +85,7 @@ def consensus_vote(consensus: DataFrame, configs: list[StrategyConfig]) -> DataF
     """Every configuration's gate applied to every voted bar."""
     df = consensus.withColumn("__cfg", F.explode(configs_array(configs)))
     cfg = F.col("__cfg")
-    trade = _gate(F.col("consensus_level"), F.col("avg_confidence"), cfg)
+    trade = _gate({c: F.col(c) for c in ("up_votes", "down_votes", "consensus_level", "avg_confidence")}, cfg)
     return df.select(
         cfg["config_id"].alias("config_id"),
         SERIES,
@@ -168,12 +176,17 @@ def _pnl(correct, move) -> F.Column:
 
 def signal_ledger(moves: DataFrame, configs: list[StrategyConfig]) -> DataFrame:
     """Week-by-week ledger per configuration, scored against the realised move."""
+    return ledger_by_quorum(moves, configs).drop("quorum")
+
+
+def ledger_by_quorum(moves: DataFrame, configs: list[StrategyConfig]) -> DataFrame:
+    """The ledger with each configuration's ``quorum`` rule, for configurations that come under both."""
     df = moves.withColumn("__cfg", F.explode(configs_array(configs)))
     cfg = F.col("__cfg")
     cons = F.when(cfg["feature_lag"] == 1, F.col("cons_1")).otherwise(F.col("cons_0"))
     df = df.withColumn("__cons", cons)
     c = F.col("__cons")
-    trade = F.coalesce(_gate(c["consensus_level"], c["avg_confidence"], cfg), F.lit(False))
+    trade = F.coalesce(_gate(c, cfg), F.lit(False))
     df = df.withColumns(
         {
             "should_trade": trade,
@@ -183,6 +196,7 @@ def signal_ledger(moves: DataFrame, configs: list[StrategyConfig]) -> DataFrame:
     correct = F.when(F.col("should_trade"), F.col("final_prediction") == F.col("actual_direction"))
     return df.select(
         cfg["config_id"].alias("config_id"),
+        cfg["quorum"].alias("quorum"),
         SERIES,
         TS,
         F.col("week").cast("int").alias("week"),
@@ -220,8 +234,8 @@ def signal_flags(moves: DataFrame) -> DataFrame:
     return df.withColumns(flags)
 
 
-def assign_tiers(flags: DataFrame) -> DataFrame:
-    """Grade signals into disjoint tiers; ungraded signals give no row."""
+def grade_signals(flags: DataFrame) -> DataFrame:
+    """Every signal with its tier, position size and P&L; the first two are null outside all tiers."""
     level, conf = F.col("consensus_level"), F.col("avg_confidence")
     grade = None
     size = None
@@ -231,18 +245,22 @@ def assign_tiers(flags: DataFrame) -> DataFrame:
             cond = cond & (conf < hi)
         grade = F.when(cond, F.lit(name)) if grade is None else grade.when(cond, F.lit(name))
         size = F.when(cond, F.lit(pos)) if size is None else size.when(cond, F.lit(pos))
-    df = flags.withColumns({"grade": grade, "position_size": size}).filter(F.col("grade").isNotNull())
-    return df.select(
+    return flags.select(
         SERIES,
         TS,
-        "grade",
-        F.col("position_size").cast("int").alias("position_size"),
+        grade.alias("grade"),
+        size.cast("int").alias("position_size"),
         F.col("inv_pred").alias("direction"),
         F.col("correct_inv").alias("correct"),
         _pnl(F.col("correct_inv"), F.col("price_change_pct")).alias("pnl_pct"),
     )
 
 
+def assign_tiers(flags: DataFrame) -> DataFrame:
+    """Grade signals into disjoint tiers; ungraded signals give no row."""
+    return grade_signals(flags).filter(F.col("grade").isNotNull())
+
+
 def latest_signals(bars: DataFrame, consensus: DataFrame) -> DataFrame:
     """Each live gate that the latest bar's inverted vote passes."""
     last = bars.groupBy(SERIES).agg(F.max_by(F.struct(TS, "close"), TS).alias("__last")).select(

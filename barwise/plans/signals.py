@@ -7,6 +7,8 @@ configurations. The ledger covers one calendar year (2025 by default).
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -177,6 +179,13 @@ def near_misses(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ev.confidence_band(all_signals(spark, tables_dir))
 
 
+def quorum_report(spark: SparkSession, tables_dir: str, year: int = LEDGER_YEAR) -> DataFrame:
+    """What each configuration's quorum does: its results as stated and when few votes need fewer in agreement."""
+    configs = strategy_configs(spark, tables_dir)
+    both = [*configs, *[replace(c, quorum="auto") for c in configs]]
+    return ev.quorum_rule_study(sg.ledger_by_quorum(bar_moves(spark, tables_dir, year), both))
+
+
 def gate_recommendation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per series: the recommended confidence gate (0.65, 0.68 or 0.70) and a verdict on loosening to 0.68."""
     return ev.recommend_config(all_signals(spark, tables_dir))
@@ -184,16 +193,14 @@ def gate_recommendation(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def tier_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per series: trades, accuracy and size-weighted P&L of tiers A, B and C and their total."""
-    flags = all_signals(spark, tables_dir)
-    return ev.tier_performance(flags, sg.assign_tiers(flags))
+    return ev.tier_performance(sg.grade_signals(all_signals(spark, tables_dir)))
 
 
 def tier_study(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Tiered strategy against the baseline gate; writes the per-tier table beside the verdicts."""
     from barwise.sources.tables import run_folder
 
-    flags = all_signals(spark, tables_dir)
-    per_tier = ev.tier_performance(flags, sg.assign_tiers(flags))
+    per_tier = ev.tier_performance(sg.grade_signals(all_signals(spark, tables_dir)))
     out = output_dir or run_folder(spark, "tier_study")
     per_tier.write.mode("overwrite").parquet(f"{out}/tier_performance")
     stored = spark.read.parquet(f"{out}/tier_performance")

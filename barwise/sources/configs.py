@@ -23,6 +23,7 @@ class StrategyConfig:
     min_confidence: float
     inverse: bool
     feature_lag: int
+    quorum: str = "stated"  # or "auto": few votes need fewer in agreement, see ``signals.required_level``
 
     @property
     def file_stem(self) -> str:
@@ -49,6 +50,7 @@ def configs_array(configs: list[StrategyConfig]) -> Column:
                 F.lit(c.min_confidence).cast("double").alias("min_confidence"),
                 F.lit(c.inverse).alias("inverse"),
                 F.lit(c.feature_lag).alias("feature_lag"),
+                F.lit(c.quorum).alias("quorum"),
             )
             for c in configs
         ]

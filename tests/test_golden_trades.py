@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import Row
 
 from barwise.operators import evaluation as ev
-from barwise.operators.signals import assign_tiers, signal_flags, signal_ledger
+from barwise.operators.signals import grade_signals, signal_flags, signal_ledger
 from barwise.sources.configs import StrategyConfig
 
 TRADES = {
@@ -67,7 +67,7 @@ def test_gate_070_and_068(moves):
 
 def test_tiers(moves):
     flags = signal_flags(moves)
-    tiers = ev.tier_performance(flags, assign_tiers(flags))
+    tiers = ev.tier_performance(grade_signals(flags))
     got = {r.grade: (r.n_trades, r.n_correct, round(r.pnl_pct, 2)) for r in tiers.collect()}
     assert got == {"A": (3, 3, 6.59), "B": (3, 2, 8.76), "C": (8, 5, 1.28), "total": (14, 10, 16.63)}
     ledger = signal_ledger(moves, CONFIGS)

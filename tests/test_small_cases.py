@@ -159,10 +159,12 @@ def test_consensus_gate_edges(spark):
     row = cons.collect()[0]
     assert (row.up_votes, row.down_votes, row.consensus_level, row.majority) == (2, 1, 2, 1)
     assert row.avg_confidence == 0.75
-    configs = [StrategyConfig("g75", 2, 0.75, False, 0), StrategyConfig("q3", 3, 0.5, False, 0)]
+    configs = [StrategyConfig("g75", 2, 0.75, False, 0), StrategyConfig("q3", 3, 0.5, False, 0),
+               StrategyConfig("auto", 3, 0.5, False, 0, "auto")]
     out = {r.config_id: r for r in consensus_vote(cons, configs).collect()}
     assert out["g75"].should_trade and out["g75"].prediction == 1
     assert not out["q3"].should_trade and out["q3"].prediction is None
+    assert out["auto"].should_trade and out["auto"].prediction == 1
 
 
 def test_week_boundary_and_first_open(spark):
@@ -182,3 +184,35 @@ def test_week_boundary_and_first_open(spark):
     assert [w.ts for w in weeks] == [dt.datetime(2024, 1, 1), dt.datetime(2024, 1, 8)]
     assert weeks[0].volumeto == 0.0 and weeks[0].n_bars == 1
     assert (weeks[1].open, weeks[1].close, weeks[1].high, weeks[1].n_bars) == (2.5, 2.0, 3.0, 2)
+
+
+def test_equal_closes_have_no_macd(spark):
+    from barwise.operators.regime import regime_scores, trailing_regime_scores
+
+    rows = [(f"{price}", MONDAY + dt.timedelta(weeks=i), price, price, price, price, 1.0, 1.0)
+            for price in (0.1, 1234.56) for i in range(120)]
+    bars = spark.createDataFrame(rows, "series_id string, ts timestamp, open double, high double, low double, close double, "
+                                 "volumefrom double, volumeto double")
+    assert ind.macd(bars).where("macd_12_26_9 <> 0 or macd_12_26_9_hist <> 0").count() == 0
+    for scored, first in ((regime_scores(bars), 14), (trailing_regime_scores(bars), 51)):
+        for price in ("0.1", "1234.56"):
+            scores = [(r.bull_score, r.bear_score) for r in scored.where(f"series_id = '{price}'").orderBy("ts").collect()]
+            assert set(scores[first:]) == {(0.0, 0.15)}
+
+
+def test_few_votes_need_fewer_in_agreement(spark):
+    from barwise.operators.evaluation import quorum_rule_study
+    from barwise.operators.signals import ledger_by_quorum
+    from barwise.sources.configs import StrategyConfig
+
+    vote = "struct<up_votes:int,down_votes:int,consensus_level:int,avg_confidence:double,majority:int>"
+    votes = [(2, 1, 2, 0.75, 1), (3, 0, 3, 0.75, 1), (1, 0, 1, 0.9, 1), (3, 2, 3, 0.8, 0), (4, 1, 4, 0.8, 1)]
+    moves = spark.createDataFrame(
+        [("S", MONDAY + dt.timedelta(weeks=i), i + 1, 100.0, 102.0, 2.0, 1, v, v) for i, v in enumerate(votes)],
+        f"series_id string, ts timestamp, week int, close double, next_close double, price_change_pct double, actual_direction int, "
+        f"cons_0 {vote}, cons_1 {vote}")
+    configs = [StrategyConfig("c", level, 0.72, False, 0, quorum) for level, quorum in ((3, "stated"), (3, "auto"))]
+    row = quorum_rule_study(ledger_by_quorum(moves, configs)).first()
+    assert (row.stated_trades, row.applied_trades, row.added_trades, row.dropped_trades) == (3, 4, 1, 0)
+    assert (row.stated_accuracy, row.applied_accuracy) == (2 / 3, 3 / 4)
+    assert (row.stated_pnl_pct, row.applied_pnl_pct) == (2.0, 4.0)
