@@ -19,6 +19,8 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barwise.llm.text import unused
+
 KEPT_WORDS = 300_000  # in a worker's memory, before it starts anew
 
 WHITE_SPACE = regex.compile(r"\p{White_Space}+")
@@ -206,6 +208,7 @@ def encode_documents(docs: DataFrame, tokenizer_path: str, keep_ids: bool = Fals
     """
     added = ["n_tokens", "ids_sha256", "decoded_sha256", *(["token_ids"] if keep_ids else [])]
     fields = [f for f in docs.schema.fields if f.name not in added]
+    read = unused("_read", docs.columns)
     shared = docs.sparkSession.sparkContext.broadcast(read_tokenizer(tokenizer_path))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -214,7 +217,7 @@ def encode_documents(docs: DataFrame, tokenizer_path: str, keep_ids: bool = Fals
         encoder = _state[tokenizer_path]
         for batch in batches:
             rows, at = [], 0
-            for texts in text_groups(batch.column("_read")):
+            for texts in text_groups(batch.column(read)):
                 rows = [(n, hashlib.sha256(ids.encode()).hexdigest(), hashlib.sha256(back.encode()).hexdigest(),
                          *([[int(x) for x in ids.split()]] if keep_ids else [])) for n, ids, back in encoder.encode(texts)]
                 part = batch.slice(at, len(rows))
@@ -226,4 +229,4 @@ def encode_documents(docs: DataFrame, tokenizer_path: str, keep_ids: bool = Fals
 
     types = ["long", "string", "string", "array<int>"]
     schema = ", ".join([*[f"`{f.name}` {f.dataType.simpleString()}" for f in fields], *[f"{n} {t}" for n, t in zip(added, types)]])
-    return docs.select(*[f.name for f in fields]).withColumn("_read", F.coalesce("text", F.lit(""))).mapInArrow(encode, schema)
+    return docs.select(*[f.name for f in fields]).withColumn(read, F.coalesce("text", F.lit(""))).mapInArrow(encode, schema)

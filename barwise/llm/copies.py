@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barwise.llm.text import unused
 from barwise.sources.tables import run_folder
 
 RUN = "run long, remainders binary, counts binary"
@@ -113,7 +114,8 @@ def drop_copies(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that stay when each text is kept once; all columns stay."""
     spark, columns = docs.sparkSession, docs.columns
     folder = run_folder(spark, "copies")
-    docs.withColumn("_row", F.monotonically_increasing_id()).write.option("compression", "zstd").parquet(f"{folder}/numbered")
+    number = unused("_row", columns)
+    docs.withColumn(number, F.monotonically_increasing_id()).write.option("compression", "zstd").parquet(f"{folder}/numbered")
     numbered = spark.read.parquet(f"{folder}/numbered")
-    dropped = mark_copies(numbered, "_row").where("not kept").select(F.col("row").alias("_row"))
-    return numbered.join(dropped, "_row", "left_anti").select(columns)
+    dropped = mark_copies(numbered, number).where("not kept").select(F.col("row").alias(number))
+    return numbered.join(dropped, number, "left_anti").select(columns)

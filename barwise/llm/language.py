@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barwise.llm.text import LOWER, pieces
+from barwise.llm.text import LOWER, pieces, unused
 
 BUCKETS = 1 << 15
 _TABLES = np.random.default_rng(2).integers(0, 2**32, (7, 256), dtype=np.uint32)
@@ -130,8 +130,9 @@ def predict(docs: DataFrame, model: LanguageModel) -> DataFrame:
     results; all other columns pass through.
     """
     fields = [f for f in docs.schema.fields if f.name not in ("lang_pred", "score", "rejected")]
+    read = unused("_read", docs.columns)
     docs = docs.select(*[f.name for f in fields]).withColumns(
-        {"_read": F.when(has_letter("text") & F.lit(bool(model.languages)), F.col("text")).otherwise("")})
+        {read: F.when(has_letter("text") & F.lit(bool(model.languages)), F.col("text")).otherwise("")})
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -139,7 +140,7 @@ def predict(docs: DataFrame, model: LanguageModel) -> DataFrame:
         columns = [np.ascontiguousarray(m.scores[:, k]) for k in range(len(m.languages))]
         for batch in batches:
             best, sure = np.full(batch.num_rows, -1), np.zeros(batch.num_rows)
-            for row, data, offsets in pieces(batch.column("_read")):
+            for row, data, offsets in pieces(batch.column(read)):
                 full = np.flatnonzero(np.diff(offsets))
                 if not len(full):
                     continue

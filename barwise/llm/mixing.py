@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from barwise.llm.text import unused
 from barwise.sources.tables import run_folder
 
 WORD = r"[^\x20\x09-\x0D]++"
@@ -137,10 +138,11 @@ def repeat_documents(docs: DataFrame, taken: DataFrame) -> DataFrame:
     source by less than a document for each. Documents that round to 0 go, as
     do those without words.
     """
-    times = taken.where("size > 0").groupBy(F.col("doc_id").alias("_id")).agg(
-        F.round(F.sum("taken") / F.sum("size")).cast("int").alias("_times")).where("_times > 0")
+    name, times = unused("_id", docs.columns), unused("_times", docs.columns)
+    wanted = taken.where("size > 0").groupBy(F.col("doc_id").alias(name)).agg(
+        F.round(F.sum("taken") / F.sum("size")).cast("int").alias(times)).where(F.col(times) > 0)
     return (
-        docs.join(times, F.col("doc_id").eqNullSafe(F.col("_id")))
-        .withColumn("_times", F.explode(F.sequence(F.lit(1), F.col("_times"))))
+        docs.join(wanted, F.col("doc_id").eqNullSafe(F.col(name)))
+        .withColumn(times, F.explode(F.sequence(F.lit(1), F.col(times))))
         .select(docs.columns)
     )

@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barwise.llm.components import connected_components
-from barwise.llm.text import first_of_each, mixed, pieces, shingles
+from barwise.llm.text import first_of_each, mixed, pieces, shingles, unused
 from barwise.sources.tables import run_folder
 
 COORDINATES = 32
@@ -201,11 +201,12 @@ def link_near_copies(docs: DataFrame, size: int = 5, similarity: float = 0.8, ro
 def drop_near_copies(docs: DataFrame, size: int = 5, similarity: float = 0.8) -> DataFrame:
     """The rows of ``docs`` that stay when one document of each group of near copies does; all columns stay."""
     spark, columns, folder = docs.sparkSession, docs.columns, run_folder(docs.sparkSession, "near")
-    docs.withColumn("_row", F.monotonically_increasing_id()).write.option("compression", "zstd").parquet(f"{folder}/numbered")
+    number = unused("_row", columns)
+    docs.withColumn(number, F.monotonically_increasing_id()).write.option("compression", "zstd").parquet(f"{folder}/numbered")
     numbered = spark.read.parquet(f"{folder}/numbered")
-    marked = link_near_copies(numbered, size, similarity, "_row")
+    marked = link_near_copies(numbered, size, similarity, number)
     marked = marked.where("n_shingles > 0")
     # rows may repeat an id: of those, the first stays
     first = marked.groupBy("component_id").agg(F.min(F.when(F.col("kept"), F.col("row"))).alias("first"))
     dropped = marked.join(first, marked["component_id"].eqNullSafe(first["component_id"])).where("row <> first")
-    return numbered.join(dropped.select(F.col("row").alias("_row")), "_row", "left_anti").select(columns)
+    return numbered.join(dropped.select(F.col("row").alias(number)), number, "left_anti").select(columns)

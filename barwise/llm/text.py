@@ -19,6 +19,13 @@ _VALUES = np.random.default_rng(1).integers(1, 2**63, 256, dtype=np.uint64)
 _powers: list[np.ndarray] = []
 
 
+def unused(name: str, columns: list[str]) -> str:
+    """The name, longer if one of the columns has it."""
+    while name in {c.lower() for c in columns}:
+        name = f"_{name}"
+    return name
+
+
 def pieces(texts: pa.Array, limit: int = 1 << 21) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Consecutive texts of about ``limit`` bytes, always whole: first row, bytes, offsets.
 

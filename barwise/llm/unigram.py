@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barwise.llm.bpe import Endings, text_groups
+from barwise.llm.text import unused
 
 MARK = "▁"  # stands for the space before a word
 KEPT_WORDS = 600_000
@@ -83,6 +84,7 @@ def count_tokens(docs: DataFrame, vocabulary_path: str) -> DataFrame:
     covers counts as its UTF-8 bytes.
     """
     fields = [f for f in docs.schema.fields if f.name not in ("n_words", "n_tokens")]
+    read = unused("_read", docs.columns)
     shared = docs.sparkSession.sparkContext.broadcast(read_pieces(vocabulary_path))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -91,7 +93,7 @@ def count_tokens(docs: DataFrame, vocabulary_path: str) -> DataFrame:
         counter = _state[vocabulary_path]
         for batch in batches:
             n_words, n_tokens = [], []
-            for texts in text_groups(batch.column("_read")):
+            for texts in text_groups(batch.column(read)):
                 split = [t.split() for t in texts]
                 counter.learn(set().union(*split))
                 n_words += map(len, split)
@@ -101,4 +103,4 @@ def count_tokens(docs: DataFrame, vocabulary_path: str) -> DataFrame:
                 [*[f.name for f in fields], "n_words", "n_tokens"])
 
     schema = ", ".join([*[f"`{f.name}` {f.dataType.simpleString()}" for f in fields], "n_words long, n_tokens long"])
-    return docs.select(*[f.name for f in fields]).withColumn("_read", F.coalesce("text", F.lit(""))).mapInArrow(count, schema)
+    return docs.select(*[f.name for f in fields]).withColumn(read, F.coalesce("text", F.lit(""))).mapInArrow(count, schema)

@@ -6,6 +6,7 @@ import os
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from barwise.llm import bpe, copies, language, mixing, near
 from barwise.sources.tables import read_table, run_folder
@@ -13,7 +14,10 @@ from barwise.sources.tables import read_table, run_folder
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents whose language the model, trained on the labelled ones, can name."""
-    return language.predict(docs, language.train(docs)).where("not rejected").select(docs.columns)
+    # packed, so that no column of theirs meets one that the prediction adds
+    packed = docs.select("text", F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"]).alias("others"))
+    named = language.predict(packed, language.train(docs)).where("not rejected")
+    return named.select("text", "others.*").select(docs.columns)
 
 
 def keep_one_of_equal(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

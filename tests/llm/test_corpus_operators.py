@@ -153,3 +153,14 @@ def test_archives_round_trip_with_revisits(spark):
         (1, "revisit", 3), (2, "response", 0), (3, "response", 0), (3, "revisit", 3), (4, "response", 0), (5, "response", 0)]
     assert {r.page_id: (r.payload_bytes, r.payload_digest) for r in found} == {
         i: (len((h or "").encode()), hashlib.sha1((h or "").encode()).hexdigest()) for i, _, h in rows}
+
+
+def test_columns_of_any_name_pass_through(spark):
+    clash = ["_row", "_id", "_times", "_read"]
+    docs = _docs(spark, ["a b c", "a b c", "d e"]).selectExpr("*", *[f"doc_id + 10 as {c}" for c in clash])
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    model = language.train(docs)
+    for found in (copies.drop_copies(docs), near.drop_near_copies(docs), mixing.repeat_documents(docs, mixing.mix_sources(docs)),
+                  language.predict(docs, model), bpe.encode_documents(docs, path)):
+        rows = found.collect()
+        assert rows and all(r[c] == r.doc_id + 10 for r in rows for c in clash)
