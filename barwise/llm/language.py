@@ -68,7 +68,7 @@ def train(labelled: DataFrame, per_language: int = 1500, per_text: int = 512, wi
     learns to judge short texts too. A tenth of the sample is kept apart to set
     the sharpness of the scores, and the score under which a text is rejected:
     one that no more than ``false_rejects`` of the rightly named ones fall below,
-    and never more than half as much again as chance.
+    and never more than a twentieth above chance, so clean texts that are hard to name stay.
     """
     labelled = labelled.where("lang is not null and text rlike '\\\\p{L}'")
     sizes = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
@@ -77,7 +77,8 @@ def train(labelled: DataFrame, per_language: int = 1500, per_text: int = 512, wi
     languages = sorted(sizes)
     chance = F.create_map(*[x for k, n in sizes.items() for x in (F.lit(k), F.lit(min(1.0, per_language / n)))])
     drawn = F.pmod(F.xxhash64("text", F.lit(seed)), F.lit(1_000_000)) < chance[F.col("lang")] * 1_000_000
-    rows = (labelled.where(drawn).select("text", "lang")
+    # copies are drawn together, so only one of them counts
+    rows = (labelled.where(drawn).select("text", "lang").distinct()
             .mapInArrow(_sampled(per_text, seed), "lang string, subwords array<int>").collect())
     rows = sorted(((languages.index(r["lang"]), np.array(r["subwords"], np.int64)) for r in rows if r["subwords"]),
                   key=lambda r: (r[0], len(r[1]), r[1].tobytes()))
@@ -108,7 +109,7 @@ def train(labelled: DataFrame, per_language: int = 1500, per_text: int = 512, wi
         sure = _softmax(model.sharpness * logits)
         right = np.sort(sure.max(1)[sure.argmax(1) == truth])
         if len(right):
-            model.least = float(min(1.5 / len(languages), right[int(false_rejects * len(right))]))
+            model.least = float(min(1.05 / len(languages), right[int(false_rejects * len(right))]))
     return model
 
 
