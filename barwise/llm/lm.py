@@ -2,8 +2,9 @@
 
 Words fall into classes by how they end. The model gives the probability of the
 next class from the two before it: the score of a class is the product of its
-vector with the sum of the context's vectors, plus a bias. It is trained in numpy
-with noise-contrastive estimation. One batch of matrix products then gives the
+vector with the sum of the context's vectors, plus a bias. It is trained with
+noise-contrastive estimation on the counts of all class triples in the training
+texts; there are at most 256**3, however long the corpus. One batch of matrix products then gives the
 exact normaliser of every possible context, so token probabilities sum to one.
 Within its class a word has its share of the class's tokens in the training texts.
 
@@ -30,6 +31,7 @@ from barwise.sources.tables import run_folder
 CLASSES = 256
 END = np.uint64(0)  # stands for the end of a text; class 0 is its own
 PIECE = 4 << 20
+GROUP = 1 << 19  # triples that one task trains on at a time, about
 
 
 @dataclass
@@ -114,19 +116,27 @@ def _totals(group: pa.Table) -> pa.Table:
     })
 
 
-def _contexts(chance: float, seed: int):
-    """A random share of the training tokens, as the classes of each and of the two before it."""
+def _summed(found: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+    triples, index = np.unique(np.concatenate([t for t, _ in found]), return_inverse=True)
+    n = np.bincount(index, np.concatenate([n for _, n in found]), len(triples)).astype(np.int64)
+    return pa.RecordBatch.from_arrays([pa.array(triples), pa.array(n)], ["triple", "n"])
 
-    def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                before = np.frombuffer(row["before"], np.int64)
-                kinds = np.frombuffer(row["kinds"], np.int16)[np.frombuffer(row["tokens"], np.int32)]
-                trained = np.repeat(~np.array(row["held_out"], bool), np.diff(before))
-                chosen = trained & (np.random.default_rng([seed, row["piece"]]).random(len(kinds)) < chance)
-                yield pa.RecordBatch.from_arrays([pa.array([np.stack([x[chosen] for x in _history(kinds)]).tobytes()], pa.binary())], ["sample"])
 
-    return draw
+def _triples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often each class follows each two others in the training texts; a triple may come several times."""
+    found = []
+    for batch in batches:
+        for at in range(batch.num_rows):
+            before, tokens, kinds = (np.frombuffer(batch.column(c)[at].as_buffer(), t) for c, t in (
+                ("before", np.int64), ("tokens", np.int32), ("kinds", np.int16)))
+            held_out = batch.column("held_out")[at].values.to_numpy(zero_copy_only=False).astype(bool)
+            far, near, word = (x[np.repeat(~held_out, np.diff(before))].astype(np.int32) for x in _history(kinds[tokens]))
+            found.append(np.unique((far * CLASSES + near) * CLASSES + word, return_counts=True))
+            if sum(len(t) for t, _ in found) > 1 << 20:
+                yield _summed(found)
+                found = []
+    if found:
+        yield _summed(found)
 
 
 def _history(kinds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -137,30 +147,47 @@ def _history(kinds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return far, near, kinds
 
 
-def train(far: np.ndarray, near: np.ndarray, word: np.ndarray, shares: np.ndarray, width: int = 16, noise: int = 64,
-          epochs: int = 3, rate: float = 0.1, seed: int = 11) -> ClassModel:
-    """Noise-contrastive estimation: tell each next class from ``noise`` classes drawn by their ``shares``."""
-    rng = np.random.default_rng(seed)
-    vectors = [rng.normal(0, 0.1, (CLASSES, width)) for _ in range(3)]
-    shares = (shares + 1) / (shares + 1).sum()
-    bias, log_noise = np.log(shares), np.log(noise * shares)
-    squares = [np.full((CLASSES, 1), 1e-4) for _ in range(3)]
-    for _ in range(epochs):
-        order = rng.permutation(len(word))
-        for at in range(0, len(order), 1024):
-            some = order[at : at + 1024]
-            f, n, w = far[some], near[some], word[some]
-            drawn = rng.choice(CLASSES, noise, p=shares)
-            context = vectors[0][f] + vectors[1][n]
-            true = 1 / (1 + np.exp(-((context * vectors[2][w]).sum(1) + bias[w] - log_noise[w]))) - 1
-            false = 1 / (1 + np.exp(-(context @ vectors[2][drawn].T + bias[drawn] - log_noise[drawn])))
-            back = true[:, None] * vectors[2][w] + false @ vectors[2][drawn]
-            onto = np.eye(CLASSES)
-            steps = [onto[f].T @ back, onto[n].T @ back, onto[w].T @ (true[:, None] * context) + onto[drawn].T @ (false.T @ context)]
-            for v, s, g in zip(vectors, squares, steps):
-                s += (g**2).mean(1, keepdims=True)
-                v -= rate * g / np.sqrt(s)
-            bias -= 0.1 * rate * (np.bincount(w, true, CLASSES) + np.bincount(drawn, false.sum(0), CLASSES)) / len(some) / np.sqrt(shares)
+@dataclass
+class Vectors:
+    """What training changes: the vectors of the three places, the biases and the sums of squared steps."""
+
+    places: list[np.ndarray]
+    bias: np.ndarray
+    squares: list[np.ndarray]
+
+    def arrays(self) -> list[np.ndarray]:
+        return [*self.places, self.bias, *self.squares]
+
+
+def one_pass(start: Vectors, triples: np.ndarray, weights: np.ndarray, shares: np.ndarray, noise: int, rate: float,
+             rng: np.random.Generator) -> Vectors:
+    """Noise-contrastive estimation: tell each next class from ``noise`` classes drawn by their ``shares``.
+
+    Every triple is met once and counts by its weight.
+    """
+    vectors, bias, squares = [v.copy() for v in start.places], start.bias.copy(), [s.copy() for s in start.squares]
+    log_noise, onto = np.log(noise * shares), np.eye(CLASSES)
+    weights = weights / weights.mean()
+    order = rng.permutation(len(triples))
+    for at in range(0, len(order), 1024):
+        some = order[at : at + 1024]
+        f, n, w = triples[some] // CLASSES**2, triples[some] // CLASSES % CLASSES, triples[some] % CLASSES
+        weight = weights[some]
+        drawn = rng.choice(CLASSES, noise, p=shares)
+        context = vectors[0][f] + vectors[1][n]
+        true = weight * (1 / (1 + np.exp(-((context * vectors[2][w]).sum(1) + bias[w] - log_noise[w]))) - 1)
+        false = weight[:, None] / (1 + np.exp(-(context @ vectors[2][drawn].T + bias[drawn] - log_noise[drawn])))
+        back = true[:, None] * vectors[2][w] + false @ vectors[2][drawn]
+        steps = [onto[f].T @ back, onto[n].T @ back, onto[w].T @ (true[:, None] * context) + onto[drawn].T @ (false.T @ context)]
+        for v, s, g in zip(vectors, squares, steps):
+            s += (g**2).mean(1, keepdims=True)
+            v -= rate * g / np.sqrt(s)
+        bias -= 0.1 * rate * (np.bincount(w, true, CLASSES) + np.bincount(drawn, false.sum(0), CLASSES)) / len(some) / np.sqrt(shares)
+    return Vectors(vectors, bias, squares)
+
+
+def with_normaliser(trained: Vectors) -> ClassModel:
+    vectors, bias = trained.places, trained.bias
     normaliser = np.empty((CLASSES, CLASSES))
     for f in range(CLASSES):
         scores = (vectors[0][f] + vectors[1]) @ vectors[2].T + bias
@@ -169,15 +196,63 @@ def train(far: np.ndarray, near: np.ndarray, word: np.ndarray, shares: np.ndarra
     return ClassModel(*[v.astype(np.float32) for v in vectors], bias.astype(np.float32), normaliser.astype(np.float32))
 
 
-def score_texts(docs: DataFrame, most_sampled: int = 400_000, seed: int = 11) -> DataFrame:
+def train(triples: DataFrame, tokens: np.ndarray, folder: str, width: int = 16, noise: int = 64, passes: int = 4,
+          rate: float = 0.1, seed: int = 11) -> ClassModel:
+    """Fit the class vectors on every row of ``triple, n``; ``tokens`` counts the training tokens by class.
+
+    Triples are dealt into groups, frequent ones in equal parts over many. In
+    each pass every group goes on from the same vectors, and the means over the
+    groups start the next pass.
+    """
+    spark = triples.sparkSession
+    rng = np.random.default_rng(seed)
+    shares = (tokens + 1) / (tokens + 1).sum()
+    vectors = Vectors([rng.normal(0, 0.1, (CLASSES, width)) for _ in range(3)], np.log(shares),
+                      [np.full((CLASSES, 1), 1e-4) for _ in range(3)])
+    most = max(1, int(tokens.sum()) >> 20)  # so parts add about a million rows at most
+    parts = triples.withColumn("parts", F.ceil(F.col("n") / most)).select(
+        "triple", (F.col("n") / F.col("parts")).alias("weight"), F.explode(F.sequence(F.lit(1).cast("long"), "parts")).alias("part"))
+    groups = min(64, 1 + (triples.count() + (1 << 20)) // GROUP)
+
+    def pack(group: pa.Table) -> pa.Table:
+        codes, weights = group.column("triple").to_numpy(), group.column("weight").to_numpy()
+        order = np.argsort(codes, kind="stable")
+        return pa.table({"group": group.column("group")[:1], "triples": pa.array([codes[order].tobytes()], pa.binary()),
+                         "weights": pa.array([weights[order].tobytes()], pa.binary())})
+
+    parts.select(F.pmod(F.xxhash64("triple", "part"), F.lit(groups)).alias("group"), "triple", "weight") \
+        .repartition(groups, "group").groupBy("group").applyInArrow(pack, "group long, triples binary, weights binary") \
+        .write.parquet(f"{folder}/triples")
+    for turn in range(passes):
+        shared = spark.sparkContext.broadcast(vectors)
+
+        def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for row in batch.to_pylist():
+                    after = one_pass(shared.value, np.frombuffer(row["triples"], np.int32).astype(np.int64), np.frombuffer(row["weights"]),
+                                     shares, noise, rate, np.random.default_rng([seed, turn, row["group"]]))
+                    yield pa.RecordBatch.from_arrays([pa.array([row["group"]]), pa.array([np.concatenate(
+                        [x.ravel() for x in after.arrays()]).tobytes()], pa.binary())], ["group", "vectors"])
+
+        found = spark.read.parquet(f"{folder}/triples").mapInArrow(learn, "group long, vectors binary").collect()
+        if found:
+            mean = np.mean([np.frombuffer(r["vectors"]) for r in sorted(found)], axis=0)
+            sizes = np.cumsum([x.size for x in vectors.arrays()])[:-1]
+            new = [x.reshape(old.shape) for x, old in zip(np.split(mean, sizes), vectors.arrays())]
+            vectors = Vectors(new[:3], new[3], new[4:])
+        shared.unpersist()
+    return with_normaliser(vectors)
+
+
+def score_texts(docs: DataFrame, seed: int = 11) -> DataFrame:
     """Log-probabilities (base 10) of every row of ``doc_id, text, held_out``.
 
     Returns ``doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score``.
     Tokens are words in lower case and one end for each text. ``base_score`` is the
     smoothed unigram model of the rows that are not held out, ``score`` the
-    log-bilinear one; unseen words share one more count in both. Counts cover all
-    rows; the class vectors are fitted on about ``most_sampled`` random tokens. A
-    null or empty text has its end alone. Repeated rows count and score each.
+    log-bilinear one; unseen words share one more count in both. Word counts and
+    class vectors come from all rows that are not held out. A null or empty text
+    has its end alone. Repeated rows count and score each.
     """
     spark, folder = docs.sparkSession, run_folder(docs.sparkSession, "language-model")
     id_type = docs.schema["doc_id"].dataType.simpleString()
@@ -196,11 +271,10 @@ def score_texts(docs: DataFrame, most_sampled: int = 400_000, seed: int = 11) ->
         by_class[r["pos"]] = r["n"]
     tokens, types = by_class[:CLASSES], by_class[CLASSES:]
 
-    sample = [np.frombuffer(r["sample"], np.int16).reshape(3, -1) for r in packed.select("piece", "held_out", "before", "tokens", "kinds").mapInArrow(
-        _contexts(min(1.0, most_sampled / max(1, int(tokens.sum()))), seed), "sample binary").collect()]
-    sample.sort(key=lambda s: s.tobytes())
-    far, near, word = np.concatenate([np.zeros((3, 0), np.int16), *sample], axis=1).astype(np.int64)
-    shared = spark.sparkContext.broadcast((train(far, near, word, tokens.astype(float), seed=seed), tokens, types))
+    packed.select("held_out", "before", "tokens", "kinds").mapInArrow(_triples, "triple int, n long") \
+        .groupBy("triple").agg(F.sum("n").alias("n")).write.parquet(f"{folder}/counts")
+    model = train(spark.read.parquet(f"{folder}/counts"), tokens.astype(float), folder, seed=seed)
+    shared = spark.sparkContext.broadcast((model, tokens, types))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model, in_class, types = shared.value

@@ -145,6 +145,15 @@ def test_language_model_counts_and_sums(spark):
         assert r.score < 0
 
 
+def test_language_model_is_trained_on_every_triple(spark, monkeypatch):
+    met, train = [], lm.train
+    monkeypatch.setattr(lm, "train", lambda triples, *rest, **more: met.extend(triples.collect()) or train(triples, *rest, **more))
+    docs = spark.range(10, numPartitions=4).selectExpr("id as doc_id", "repeat('ab cd ef ', 50000) as text", "id = 3 as held_out")
+    rows = lm.score_texts(docs).collect()
+    assert sorted(r.n for r in met) == [9, 9, 9, 9 * 49_999, 9 * 49_999, 9 * 50_000]
+    assert all(r.score > r.base_score for r in rows)
+
+
 def test_archives_round_trip_with_revisits(spark):
     long = "é" * 600
     rows = [(1, "http://a/ b\r\n", long), (2, None, "short"), (3, "http://c", long), (3, "http://c", long), (4, "http://d", "short"), (5, "u", None)]
