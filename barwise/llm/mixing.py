@@ -131,16 +131,17 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5.0, 2.0, 1.0), s
     )
 
 
-def repeat_documents(docs: DataFrame, taken: DataFrame) -> DataFrame:
-    """The mix as whole documents: each as often as its taken words fill it, rounded.
+def repeat_documents(docs: DataFrame, taken: DataFrame, seed: int = 0) -> DataFrame:
+    """The mix as whole documents: each as often as its taken words fill it, on average.
 
-    At most two documents of each shard are taken in part, so rounding moves a
-    source by less than a document for each. Documents that round to 0 go, as
-    do those without words.
+    What is left after the full times is a document's chance of coming once
+    more, drawn by a seeded hash of its id. So sources meet their targets on
+    average, however long their documents are. Documents without words go.
     """
     name, times = unused("_id", docs.columns), unused("_times", docs.columns)
-    wanted = taken.where("size > 0").groupBy(F.col("doc_id").alias(name)).agg(
-        F.round(F.sum("taken") / F.sum("size")).cast("int").alias(times)).where(F.col(times) > 0)
+    chance = F.pmod(F.xxhash64("doc_id", F.lit(seed + 2)), F.lit(1 << 32)) / F.lit(float(1 << 32))
+    wanted = taken.where("size > 0").groupBy("doc_id").agg((F.sum("taken") / F.sum("size")).alias("part")).select(
+        F.col("doc_id").alias(name), F.floor(F.col("part") + chance).cast("int").alias(times)).where(F.col(times) > 0)
     return (
         docs.join(wanted, F.col("doc_id").eqNullSafe(F.col(name)))
         .withColumn(times, F.explode(F.sequence(F.lit(1), F.col(times))))

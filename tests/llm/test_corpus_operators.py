@@ -50,6 +50,15 @@ def test_mix_meets_targets_and_cap(spark):
     assert mixing.mix_sources(docs.limit(0)).count() == 0
 
 
+def test_long_documents_keep_their_chance_in_the_mix(spark):
+    # one document of 1,000 words in each shard, 45% of its source wanted
+    docs = spark.range(2000).selectExpr("id as doc_id", "repeat('w ', 1000) as text", "'long' as source")
+    taken = docs.selectExpr("doc_id", "source", "1000L as size", "450L as taken")
+    assert mixing.repeat_documents(docs, taken).count() == pytest.approx(900, abs=90)
+    whole = docs.selectExpr("doc_id", "source", "1000L as size", "1000L * (doc_id % 3) as taken")
+    assert mixing.repeat_documents(docs, whole).count() == sum(i % 3 for i in range(2000))
+
+
 def test_quotas_follow_the_highest_quotients(spark):
     claims = [53.0, 24.0, 23.0, 23.0, 0.0, 7.5]
     parties = spark.createDataFrame([(i, c) for i, c in enumerate(claims)], "party int, claim double")
