@@ -23,7 +23,7 @@ BASE_PHRASES = {
     "cc-by-nc": "cc by nc",
 }
 
-#: label | keyword that a text must hold | name as a pattern over words.
+#: label | keyword that every match holds as whole words | name as a pattern over words.
 LICENSES = """
 mit | mit | mit( x11| expat)? licen[cs]e
 mit-0 | mit | mit( no attribution| 0) licen[cs]e
@@ -49,15 +49,19 @@ agpl-3 | affero general | (gnu )?affero general public licen[cs]e( agpl)?( eithe
 agpl-3 | agpl | (gnu )?agpl( version| v)? (3|v3)( 0)?( only| or later)?
 agpl | affero general | (gnu )?affero general public licen[cs]e
 gfdl | free documentation | (gnu )?free documentation licen[cs]e( version| v)?( 1)?( 1| 2| 3)?
-bsd-2 | bsd | (bsd 2 clause|2 clause bsd|simplified bsd|freebsd)( licen[cs]e)?
+bsd-2 | bsd | (bsd 2 clause|2 clause bsd|simplified bsd)( licen[cs]e)?
+bsd-2 | freebsd | freebsd( licen[cs]e)?
 bsd-3 | bsd | (bsd 3 clause|3 clause bsd|new bsd|modified bsd|revised bsd)( licen[cs]e)?
 bsd-3-clear | bsd | bsd 3 clause clear( licen[cs]e)?
 bsd-4 | bsd | (bsd 4 clause|4 clause bsd|original bsd)( licen[cs]e)?
-bsd-0 | bsd | (bsd zero clause|zero clause bsd|0bsd)( licen[cs]e)?
-bsd | bsd | (berkeley software distribution |bsd )(style )?licen[cs]e
+bsd-0 | bsd | (bsd zero clause|zero clause bsd)( licen[cs]e)?
+bsd-0 | 0bsd | 0bsd( licen[cs]e)?
+bsd | bsd | bsd (style )?licen[cs]e
+bsd | berkeley software | berkeley software distribution (style )?licen[cs]e
 isc | isc | isc licen[cs]e
 zlib | zlib | zlib( libpng)? licen[cs]e
-libpng | libpng | (png reference library|libpng) licen[cs]e( version| v)?( 1| 2)?
+libpng | libpng | libpng licen[cs]e( version| v)?( 1| 2)?
+libpng | png reference | png reference library licen[cs]e( version| v)?( 1| 2)?
 openssl | openssl | openssl licen[cs]e
 curl | curl | curl licen[cs]e
 ntp | ntp | ntp licen[cs]e
@@ -115,8 +119,8 @@ FORMS = (
 )
 
 #: Every rule's match holds one of these, in any case; other texts skip the rules.
-GATE = ("licen", "gpl", "wtfpl", "openrail", "creative", "public", "apache", "bsd", "cc0", "same terms")
-GATE_PATTERN = r"cc[^0-9a-z]+by"
+GATE = ("licen", "gpl", "wtfpl", "openrail", "creative", "public", "apache", "bsd", "cc0")
+GATE_PAIRS = (("cc", "by"), ("same", "terms"))  # with anything between that parts words
 
 DETECTIONS = "array<struct<first:bigint,minus_last:bigint,priority:int,label:string,score:double>>"
 
@@ -149,7 +153,9 @@ def _rule_table() -> Column:
 
 
 def _may_name_one(lower: Column) -> Column:
-    named = F.contains(lower, F.lit("cc")) & F.rlike(lower, F.lit(GATE_PATTERN))
+    named = F.lit(False)
+    for first, second in GATE_PAIRS:
+        named = F.contains(lower, F.lit(first)) & F.rlike(lower, F.lit(f"{first}[^0-9a-z]+{second}")) | named
     for part in GATE:
         named = F.contains(lower, F.lit(part)) | named
     return named

@@ -35,6 +35,41 @@ def test_licences_by_priority_and_position(spark):
     assert len(licenses.signature_rules()) > 200
 
 
+def _phrases(pattern):
+    """Every text that a pattern of groups, |, [] and ? matches."""
+
+    def options(at):
+        found, heads = set(), {""}
+        while at < len(pattern) and pattern[at] != ")":
+            if pattern[at] == "|":
+                found, heads, at = found | heads, {""}, at + 1
+                continue
+            tails = {pattern[at]}
+            if pattern[at] == "(":
+                tails, at = options(at + 1)
+            elif pattern[at] == "[":
+                end = pattern.index("]", at)
+                tails, at = set(pattern[at + 1 : end]), end
+            at += 1
+            if pattern[at : at + 1] == "?":
+                tails, at = tails | {""}, at + 1
+            heads = {h + t for h in heads for t in tails}
+        return found | heads, at
+
+    return options(0)[0]
+
+
+def test_every_way_to_name_a_licence_is_found_alone(spark):
+    # the forms before a name add words only, so the bare names are the hardest to let through
+    wanted = sorted({(p.replace(" ", "\n"), label) for label, _, score, _, pattern in licenses.signature_rules() if score != 0.9
+                     for p in _phrases(pattern)})
+    assert {("freebsd\nlicense", "bsd-2"), ("0bsd", "bsd-0"), ("same\nterms\nas\nperl\nitself", "perl")} <= set(wanted)
+    docs = spark.createDataFrame(wanted, "text string, label string").repartition(8)
+    missed = [(r.text, r.label) for r in licenses.scan_licenses(docs).collect()
+              if not any(d["label"] == r.label and d["first"] == 0 for d in r.detections)]
+    assert not missed
+
+
 def test_mix_meets_targets_and_cap(spark):
     rows = [(i, " ".join(["w"] * (i % 50)), ["a", "b", None][min(i % 9, 2)]) for i in range(900)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
