@@ -116,6 +116,18 @@ def test_language_is_learned_and_nonsense_rejected(spark):
     assert [found[i].lang_pred for i in (200, 201)] == ["und", "und"] and found[200].rejected
 
 
+def test_unlearned_languages_and_random_letters_are_rejected(spark):
+    # three made-up languages of 300 words each over the same letters; the third is not learned
+    words, draw = [_words(seed, 300, "abcdefghijklmnopqrst") for seed in (1, 2, 3)], random.Random(4)
+    texts = [(" ".join(draw.choices(words[i % 3], k=draw.randint(20, 200))), "xyz"[i % 3]) for i in range(4500)]
+    texts += [("".join(draw.choices("abcdefghijklmnopqrst    ", k=draw.randint(100, 1000))), "random") for _ in range(300)]
+    docs = spark.createDataFrame([(i, *t) for i, t in enumerate(texts)], "doc_id long, text string, lang string")
+    model = language.train(docs.where("lang in ('x', 'y') and doc_id < 3000"))
+    rejected = {r.lang: r.share for r in language.predict(docs.where("doc_id >= 3000"), model)
+                .groupBy("lang").agg({"rejected": "count_if"}).toDF("lang", "share").collect()}
+    assert rejected["x"] + rejected["y"] <= 2 and rejected["z"] >= 495 and rejected["random"] == 300
+
+
 def test_copies_keep_the_largest_id(spark):
     texts = ["a", "b", "a", None, "", "A", "a"]
     docs = _docs(spark, texts).union(_docs(spark, texts).where("doc_id = 6"))
