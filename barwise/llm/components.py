@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,3 +33,21 @@ def connected_components(links: DataFrame, folder: str) -> DataFrame:
         before, turn = now, turn + 1
     roots = links.select(F.col("b").alias("node")).distinct().withColumn("component", F.col("node"))
     return links.select(F.col("a").alias("node"), F.col("b").alias("component")).union(roots)
+
+
+def forest(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Links that join the same nodes into the same groups as the links ``a[i], b[i]``, one at most for each node."""
+    nodes, ends = np.unique(np.concatenate([a, b]), return_inverse=True)
+    x, y = ends.reshape(2, -1)
+    root = np.arange(len(nodes))
+    while True:
+        least = np.minimum(root[x], root[y])
+        lower = root.copy()
+        for end in (x, y, root[x], root[y]):
+            np.minimum.at(lower, end, least)
+        lower = lower[lower]
+        if (lower == root).all():
+            break
+        root = lower
+    hung = root != np.arange(len(nodes))
+    return nodes[hung], nodes[root[hung]]

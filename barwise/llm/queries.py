@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barwise.llm import bpe, copies, language, licenses, lm, mixing, near, rules, unigram, warc
+from barwise.llm import bpe, copies, language, licenses, lm, mixing, near, rules, simhash, unigram, warc
 from barwise.sources.tables import read_table, run_folder
 
 
@@ -84,3 +84,8 @@ def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Log-probability of each document; a seventh of the documents is held out from training."""
     docs = read_table(spark, tables_dir, "documents")
     return lm.score_texts(docs.select("doc_id", "text", language.held_out(7, 2).alias("held_out")))
+
+
+def fingerprint_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """SimHash fingerprint of each document and its group of documents with nearly the same one."""
+    return simhash.link_fingerprints(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
