@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barwise.llm import bpe, copies, language, licenses, lm, mixing, near, rules, simhash, unigram, warc
+from barwise.llm import bpe, copies, language, licenses, lm, mixing, near, rules, search, simhash, unigram, warc
 from barwise.sources.tables import read_table, run_folder
 
 
@@ -89,3 +89,9 @@ def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def fingerprint_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """SimHash fingerprint of each document and its group of documents with nearly the same one."""
     return simhash.link_fingerprints(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
+
+
+def benchmark_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 50 documents that share the most telling words with each benchmark item."""
+    docs, items = (read_table(spark, tables_dir, name) for name in ("documents", "benchmark"))
+    return search.rank_documents(docs, items)
