@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barwise.llm import bpe, copies, language, licenses, lm, mixing, near, rules, search, simhash, unigram, warc
+from barwise.llm import bpe, copies, language, licenses, lm, mixing, near, rules, search, simhash, unigram, warc, whitening
 from barwise.sources.tables import read_table, run_folder
 
 
@@ -95,3 +95,8 @@ def benchmark_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 50 documents that share the most telling words with each benchmark item."""
     docs, items = (read_table(spark, tables_dir, name) for name in ("documents", "benchmark"))
     return search.rank_documents(docs, items)
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All embeddings on their eight leading components, scaled to variance 1."""
+    return whitening.whiten(read_table(spark, tables_dir, "embeddings"))
