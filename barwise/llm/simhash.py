@@ -73,7 +73,7 @@ def segment_balls(most_bits: int, segments: int) -> list[tuple[int, int, list[in
     for s, (low, high) in enumerate(zip(edges[:-1], edges[1:])):
         flips = [sum(1 << bit for bit in some) for n in range(1, radius + (s <= extra)) for some in combinations(range(high - low), n)]
         if radius or s <= extra:
-            balls.append((low, high - low, flips))
+            balls.append((low, high - low, [flip - (flip >> 63 << 64) for flip in flips]))  # as signed numbers
     return balls
 
 
@@ -117,7 +117,7 @@ def close_fingerprints(fingerprints: DataFrame, folder: str, most_bits: int = 4,
     spark = fingerprints.sparkSession
     table = around = None
     for low, width, flips in segment_balls(most_bits, segments):
-        value = F.shiftrightunsigned("fingerprint", low).bitwiseAND(F.lit((1 << width) - 1))
+        value = F.shiftrightunsigned(F.shiftleft("fingerprint", BITS - low - width), BITS - width)
         own = fingerprints.select(F.lit(low).alias("segment"), value.alias("value"), "fingerprint")
         table = own if table is None else table.union(own)
         if flips:

@@ -70,7 +70,7 @@ def test_fingerprint_groups_equal_brute_force(spark):
     assert simhash.link_fingerprints(docs.limit(0)).count() == 0
 
 
-@pytest.mark.parametrize("most_bits, segments", [(4, 3), (3, 4), (5, 2), (0, 1)])
+@pytest.mark.parametrize("most_bits, segments", [(4, 3), (3, 4), (5, 2), (0, 1), (1, 1)])
 def test_every_close_pair_is_connected(spark, monkeypatch, tmp_path, most_bits, segments):
     monkeypatch.setattr(simhash, "BLOCK", 16)  # so that table values hold several blocks
     draw, values = random.Random(most_bits), set()
