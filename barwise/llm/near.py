@@ -8,14 +8,16 @@ join is kept small in ways that lose no link:
 * Two signatures with m equal values share one among any 33 - m of their own, so
   each node is posted only under that many, the rarest: values that stem from
   widely shared passages are skipped.
-* Each node first hangs on the most typical node of its posting lists, if they are
-  similar. Only pairs that this leaves in different groups are looked for then.
+* Each node first tries the most typical nodes of its posting lists. Only pairs that
+  this leaves in different groups are looked for then, each in the first list that
+  both are in.
 * A pair above the match threshold must also pass a test of its odd sketches: one
   bit for each of 1,024 hash buckets, set if an odd number of shingles fall there.
   Two sketches never differ in more bits than their sets differ in shingles, so a
   pair that differs in too many cannot be similar.
 
-What is left is confirmed on the full shingle sets.
+What is left is confirmed on the full shingle sets, which are built again for those
+texts alone. A bitmap of fixed size tells most of them apart, so texts are not shuffled.
 """
 
 from __future__ import annotations
@@ -32,7 +34,8 @@ from barwise.llm.text import first_of_each, mixed, pieces, shingles, unused
 from barwise.sources.tables import run_folder
 
 COORDINATES = 32
-MOST_SENT = 500_000  # ids of eight bytes that are broadcast; more are shuffled
+CENTRES = 3  # typical nodes that each node tries
+FILTER_BITS = 26  # the bitmap of wanted texts has 2**26 bits, however many they are
 _FACTORS = np.random.default_rng(3).integers(1, 2**63, COORDINATES, dtype=np.uint64) | np.uint64(1)
 _MINIMA = [f"m{k}" for k in range(COORDINATES // 8)]  # one byte of each
 _ODD = [f"o{k}" for k in range(16)]  # 64 bits of the sketch in each
@@ -69,18 +72,27 @@ def _signatures(size: int):
                 postings = mixed(minima + np.arange(COORDINATES, dtype=np.uint64)).view(np.int64)
                 packed = (minima >> np.uint64(40)).astype(np.uint8).view(np.int64)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("row").slice(row, n), batch.column("doc_id").slice(row, n), pa.array(many), pa.array(node),
+                    [*[batch.column(c).slice(row, n) for c in ("row", "doc_id", "text_hash")], pa.array(many), pa.array(node),
                      *[pa.array(packed[:, k]) for k in range(len(_MINIMA))], *[pa.array(odd[:, k].view(np.int64)) for k in range(len(_ODD))],
                      pa.ListArray.from_arrays(pa.array(np.arange(n + 1, dtype=np.int32) * COORDINATES), pa.array(postings.ravel()))],
-                    ["row", "doc_id", "n_shingles", "node", *_MINIMA, *_ODD, "postings"])
+                    ["row", "doc_id", "text_hash", "n_shingles", "node", *_MINIMA, *_ODD, "postings"])
 
     return sign
 
 
-def _sets(size: int):
+def _places(text_hash: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The bitmap's word and bit of each text."""
+    low = text_hash.view(np.uint64) & np.uint64((1 << FILTER_BITS) - 1)
+    return (low >> np.uint64(6)).astype(np.int64), np.uint64(1) << (low & np.uint64(63))
+
+
+def _sets(size: int, wanted: np.ndarray):
+    """Node and packed shingles of each text that the bitmap lets through; few others are among them."""
+
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, data, offsets in pieces(batch.column("text")):
+            word, bit = _places(np.asarray(batch.column("text_hash")))
+            for _, data, offsets in pieces(batch.column("text").filter(pa.array((wanted[word] & bit) > 0))):
                 values, edges, node = _distinct(data, offsets, size)
                 packed, at = values.tobytes(), (8 * edges).tolist()
                 yield pa.RecordBatch.from_arrays(
@@ -136,16 +148,16 @@ def link_near_copies(docs: DataFrame, size: int = 5, similarity: float = 0.8, ro
         return spark.read.parquet(f"{folder}/{name}")
 
     number = F.col(row) if row else F.monotonically_increasing_id()
-    texts = docs.select(number.alias("row"), "doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    texts = docs.select(number.alias("row"), "doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("text_hash", F.xxhash64("text"))
     id_type = texts.schema["doc_id"].dataType.simpleString()
     signed = stored(texts.mapInArrow(
-        _signatures(size), f"row long, doc_id {id_type}, n_shingles long, node long, "
+        _signatures(size), f"row long, doc_id {id_type}, text_hash long, n_shingles long, node long, "
         + ", ".join(f"{s} long" for s in [*_MINIMA, *_ODD]) + ", postings array<long>"), "signed")
     # one row for each different set; its signature follows from the set
     nodes = stored(signed.where("n_shingles > 0").groupBy("node").agg(
-        F.min("row").alias("row"), F.min("doc_id").alias("least"), F.min("n_shingles").alias("n"),
+        F.min("row").alias("row"), F.min("doc_id").alias("least"), F.min("text_hash").alias("text_hash"), F.min("n_shingles").alias("n"),
         *[F.min(s).alias(s) for s in [*_MINIMA, *_ODD]]), "nodes")
-    signatures = nodes.drop("row", "least")
+    signatures = nodes.drop("row", "least", "text_hash")
 
     # fewer than one in 10,000 pairs at the similarity sought has fewer collisions than this
     matches = int(COORDINATES * similarity - 4.6 * (COORDINATES * similarity * (1 - similarity)) ** 0.5)
@@ -162,11 +174,13 @@ def link_near_copies(docs: DataFrame, size: int = 5, similarity: float = 0.8, ro
     def confirmed(pairs: DataFrame, name: str) -> DataFrame:
         """Those whose full sets are similar."""
         pairs = stored(pairs, f"{name}-pairs")
-        wanted = stored(pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct(), f"{name}-wanted")
-        # sets are larger than texts: while the wanted ones are few enough to send round, only theirs are shuffled
-        few = F.broadcast(wanted) if wanted.count() <= MOST_SENT else wanted
-        sets = stored(texts.select("text").mapInArrow(_sets(size), "node long, shingles binary").join(few, "node", "left_semi")
-                      .dropDuplicates(["node"]), f"{name}-sets")
+        either = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
+        low = F.col("text_hash").bitwiseAND(F.lit((1 << FILTER_BITS) - 1))
+        words = nodes.join(either, "node", "left_semi").groupBy(F.shiftright(low, 6).alias("word")).agg(
+            F.bit_or(F.expr(f"shiftleft(1L, cast(text_hash & 63 as int))")).alias("bits")).toArrow()
+        wanted = np.zeros(1 << FILTER_BITS - 6, np.uint64)
+        wanted[np.asarray(words.column("word"))] = np.asarray(words.column("bits")).view(np.uint64)
+        sets = stored(texts.select("text", "text_hash").mapInArrow(_sets(size, wanted), "node long, shingles binary").dropDuplicates(["node"]), f"{name}-sets")
         return stored(
             pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("of_a")), "a")
             .join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("of_b")), "b")
@@ -176,16 +190,20 @@ def link_near_copies(docs: DataFrame, size: int = 5, similarity: float = 0.8, ro
     spokes = postings.join(centres, "posting").where("node <> centre.node").select(F.col("node").alias("a"), "centre").distinct()
     spokes = spokes.join(signatures.alias("x"), F.col("a") == F.col("x.node")).join(
         signatures.alias("y"), F.col("centre.node") == F.col("y.node")).where(_may_be_similar("x", "y", similarity, matches))
-    hung = confirmed(spokes.groupBy("a").agg(F.max("centre").alias("centre")).select("a", F.col("centre.node").alias("b")), "hung")
+    best = F.slice(F.sort_array(F.collect_set("centre"), asc=False), 1, CENTRES)
+    hung = confirmed(spokes.groupBy("a").agg(F.explode(best).alias("centre")).select("a", F.col("centre.node").alias("b")), "hung")
 
     # then whatever still lies in different groups, over the lists that hold more than one
-    placed = postings.join(hung.select(F.col("a").alias("node"), F.col("b").alias("hook")), "node", "left").select(
-        "node", "posting", F.coalesce("hook", "node").alias("hook"))
+    hooks = stored(connected_components(hung, f"{folder}/hung-groups"), "hooks")
+    placed = postings.join(hooks, "node", "left").select("node", "posting", F.coalesce("component", "node").alias("hook"))
     open_lists = placed.groupBy("posting").agg(F.min("hook").alias("lo"), F.max("hook").alias("hi")).where("lo <> hi")
-    placed = placed.join(open_lists.select("posting"), "posting").join(signatures, "node")
+    placed = stored(placed.join(open_lists.select("posting"), "posting"), "placed")
+    lists = placed.groupBy("node").agg(F.first("hook").alias("hook"), F.collect_list("posting").alias("lists")).join(signatures, "node")
+    placed = lists.select("*", F.explode("lists").alias("posting"))
+    first = F.array_min(F.array_intersect("x.lists", "y.lists"))
     across = placed.alias("x").join(placed.alias("y"), (F.col("x.posting") == F.col("y.posting")) & (F.col("x.hook") < F.col("y.hook"))
-                                    & _may_be_similar("x", "y", similarity, matches))
-    across = across.select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct()
+                                    & _may_be_similar("x", "y", similarity, matches) & (first == F.col("x.posting")))
+    across = across.select(F.col("x.node").alias("a"), F.col("y.node").alias("b"))
     groups = connected_components(hung.union(confirmed(across, "across")), f"{folder}/groups")
 
     known = nodes.select("node", "least").join(groups, "node")
