@@ -117,7 +117,7 @@ def classifiers(seed: int = 42) -> dict:
 
     ``boost_a`` and ``boost_b`` are gradient-boosted trees with the two
     boosters' settings (200 trees, step 0.05, depth 7; at least 20 rows per
-    leaf with row and column sampling 0.8, or a minimum leaf weight of 3);
+    leaf, or a minimum leaf weight of 3; row and column sampling 0.8);
     ``forest`` is a 300-tree random forest of depth 15 with 5 rows per leaf
     and square-root feature sampling.
     """
@@ -126,7 +126,7 @@ def classifiers(seed: int = 42) -> dict:
         "boost_a": GBTClassifier(maxIter=200, stepSize=0.05, maxDepth=7, minInstancesPerNode=20,
                                  subsamplingRate=0.8, featureSubsetStrategy="0.8", seed=seed, **common),
         "boost_b": GBTClassifier(maxIter=200, stepSize=0.05, maxDepth=7, minInstancesPerNode=3,
-                                 subsamplingRate=0.8, seed=seed + 1, **common),
+                                 subsamplingRate=0.8, featureSubsetStrategy="0.8", seed=seed + 1, **common),
         "forest": RandomForestClassifier(numTrees=300, maxDepth=15, minInstancesPerNode=5,
                                          featureSubsetStrategy="sqrt", seed=seed, **common),
     }
