@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barwise.functions.columns import SERIES, TS, exact_mean, full_window, series_window, trailing
+from barwise.functions.columns import SERIES, TS, div, exact_mean, full_window, series_window, trailing
 from barwise.operators import indicators as ind
 
 # Points of the full regime detector: (input, bull test, bear test, points).
@@ -178,6 +178,23 @@ def regime_table(bars: DataFrame) -> DataFrame:
     return ind.forward_labels(regime_classify(regime_scores(bars)))
 
 
+def regime_indicators(bars: DataFrame) -> DataFrame:
+    """Every bar with the trend, momentum, volatility and volume indicators behind its scores and label."""
+    df = regime_inputs(ind.momentum_roc(bars, periods=(26,), roc=False), macd_hist=False)
+    df = ind.macd(df, sets=((12, 26, 9),), mode="recursive", names={(12, 26, 9): ("macd", "macd_signal", "macd_hist")})
+    df = ind.rolling_volatility(df, periods=(21,), annual_period=21)
+    df = df.withColumns({f"ma_{n}": exact_mean("close", trailing(n)) for n in (21, 50, 100)})
+    df = df.withColumns({
+        "volume_ma_21": F.avg("volumeto").over(trailing(21)),
+        "bb_width": div(2 * full_window(F.stddev_samp("close").over(trailing(21)), ["close"], 21), F.col("ma_21")),
+    })
+    return regime_classify(score_from_inputs(df)).select(
+        SERIES, TS, "close", *[f"{c}_{n}" for c in ("ma", "price_vs_ma") for n in (21, 50, 100)], "ma_alignment",
+        F.col("regime_rsi_14").alias("rsi_14"), "macd", "macd_signal", "macd_hist", F.col("regime_ret").alias("return_1"),
+        F.col("annual_volatility_21").alias("volatility"), "bb_width", "volume_ma_21", "volume_ratio_21",
+        "momentum_4", "momentum_12", "momentum_26", "bull_score", "bear_score", "regime", "regime_strength")
+
+
 def regime_distribution(regimes: DataFrame) -> DataFrame:
     """Per series and regime: bars, share of the series' bars and mean strength."""
     from pyspark.sql import Window

@@ -109,11 +109,11 @@ def invert_signal(decisions: DataFrame) -> DataFrame:
     )
 
 
-def _year_bounds(year: int):
-    return utc_instant(f"{year}-01-01"), utc_instant(f"{year + 1}-01-01")
+def _year_bounds(year: int, open_end: bool = False):
+    return utc_instant(f"{year}-01-01"), utc_instant("9999-01-01" if open_end else f"{year + 1}-01-01")
 
 
-def ledger_frame(bars: DataFrame, year: int) -> DataFrame:
+def ledger_frame(bars: DataFrame, year: int, open_end: bool = False) -> DataFrame:
     """The only bars a ledger of ``year`` looks at: the year's bars and each series' last bar before it.
 
     ``bar_moves`` on this frame gives the same rows as on the whole history:
@@ -124,9 +124,9 @@ def ledger_frame(bars: DataFrame, year: int) -> DataFrame:
     it) back in time. The year filter sits on the grouping key of the
     deduplication, so it reaches the scan; the history is read for
     ``(series_id, ts)`` only and shrinks to one row per series before it is
-    shuffled.
+    shuffled. With ``open_end`` all later years belong to the ledger too.
     """
-    start, end = _year_bounds(year)
+    start, end = _year_bounds(year, open_end)
     ts = F.col(TS)
     in_year = bars.filter((ts >= start) & (ts < end)).select(SERIES, TS, "close")
     before = (
@@ -139,13 +139,14 @@ def ledger_frame(bars: DataFrame, year: int) -> DataFrame:
     return in_year.unionByName(before)
 
 
-def bar_moves(bars: DataFrame, consensus: DataFrame, year: int) -> DataFrame:
+def bar_moves(bars: DataFrame, consensus: DataFrame, year: int, open_end: bool = False) -> DataFrame:
     """Bars of ``year`` whose next bar is in ``year``, with the move and the consensus at t and t-1.
 
     The consensus is attached with one equi-join on ``(series_id, ts)``; the
-    previous bar's consensus is then a ``lag`` in the same window pass.
+    previous bar's consensus is then a ``lag`` in the same window pass. With
+    ``open_end`` all later years count as ``year``.
     """
-    start, end = _year_bounds(year)
+    start, end = _year_bounds(year, open_end)
     joined = bars.select(SERIES, TS, "close").join(consensus, [SERIES, TS], "left")
     cons = F.when(
         F.col("consensus_level").isNotNull(),

@@ -33,29 +33,29 @@ def strategy_configs(spark: SparkSession, tables_dir: str) -> list[StrategyConfi
     return load_strategy_configs(read_table(spark, tables_dir, "strategy_configs"))
 
 
-def year_votes(spark: SparkSession, tables_dir: str, frame: DataFrame, year: int) -> DataFrame:
+def year_votes(spark: SparkSession, tables_dir: str, frame: DataFrame, year: int, open_end: bool = False) -> DataFrame:
     """Consensus of the bars in a ledger frame; only votes from the frame's first bar to the year's end are read.
 
     The lower bound is one aggregate over the frame (a single value on the
     driver), so the vote scan skips the history before it.
     """
     first = frame.agg(F.min(F.unix_micros(TS))).first()[0]
-    end = utc_instant(f"{year + 1}-01-01")
+    end = utc_instant("9999-01-01" if open_end else f"{year + 1}-01-01")
     votes = read_table(spark, tables_dir, "model_votes").filter(F.col(TS) < end)
     if first is not None:
         votes = votes.filter(F.col(TS) >= F.timestamp_micros(F.lit(first)))
     return sg.vote_consensus(sg.latest_votes(votes))
 
 
-def bar_moves(spark: SparkSession, tables_dir: str, year: int = LEDGER_YEAR) -> DataFrame:
+def bar_moves(spark: SparkSession, tables_dir: str, year: int = LEDGER_YEAR, open_end: bool = False) -> DataFrame:
     """Bars of the year with their move and consensus, reading only the bars and votes the year needs."""
-    frame = sg.ledger_frame(clean_weekly(spark, tables_dir), year)
-    return sg.bar_moves(frame, year_votes(spark, tables_dir, frame, year), year)
+    frame = sg.ledger_frame(clean_weekly(spark, tables_dir), year, open_end)
+    return sg.bar_moves(frame, year_votes(spark, tables_dir, frame, year, open_end), year, open_end)
 
 
-def vote_ledger(spark: SparkSession, tables_dir: str, year: int = LEDGER_YEAR) -> DataFrame:
-    """Week-by-week ledger of every configuration over one calendar year."""
-    return sg.signal_ledger(bar_moves(spark, tables_dir, year), strategy_configs(spark, tables_dir))
+def vote_ledger(spark: SparkSession, tables_dir: str, year: int = LEDGER_YEAR, open_end: bool = False) -> DataFrame:
+    """Week-by-week ledger of every configuration over one calendar year, or from then on."""
+    return sg.signal_ledger(bar_moves(spark, tables_dir, year, open_end), strategy_configs(spark, tables_dir))
 
 
 def all_signals(spark: SparkSession, tables_dir: str, year: int = LEDGER_YEAR) -> DataFrame:
