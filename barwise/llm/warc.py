@@ -1,8 +1,9 @@
 """Write pages as sharded WARC archives and read them back.
 
-The same pages always give the same files. Shards are ranges of page ids of
-about equal size, cut by an exact count of bytes; within one, records stand in
-order of page id, and a new file begins when the compressed size is reached.
+The same pages always give the same files. All pages stand in one order, by page
+id, and a running sum of their bytes cuts it into shards of equal size, one for
+each task, however ids are spread. Within a shard a new file begins when the
+compressed size is reached.
 Headers and digests are made from the page alone. A task writes each file under
 a temporary name and then renames it, so a task that runs again replaces it with
 equal bytes; only files in the manifest, written when all tasks are done, count.
@@ -19,17 +20,20 @@ from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barwise.sources.tables import run_folder
 
-BINS = 1 << 15
 RECORD = "page_id long, url string, payload_bytes long, payload_digest string, record_type string, refers_to long"
 
 
 def _store(uri: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri("file://" + uri[5:] if uri.startswith("file:/") and not uri.startswith("file://") else uri)
+    """The file system and path of a folder as Spark names it: Arrow knows some of them by another scheme."""
+    scheme, colon, path = uri.partition(":")
+    if scheme == "file" and not path.startswith("//"):
+        path = f"//{path}"
+    return fs.FileSystem.from_uri({"s3a": "s3", "s3n": "s3"}.get(scheme, scheme) + colon + path)
 
 
 def _name(page_id: int | None) -> str:
@@ -89,6 +93,40 @@ def _writer(folder: str, roll_bytes: int, date: str):
     return write
 
 
+def _place(page_id: Column, digest: Column) -> Column:
+    """Where a page stands in the order of all: by id, then by payload. Pages without an id come first, each on its own."""
+    return F.struct(
+        F.coalesce(page_id, F.lit(-(1 << 63))).alias("id"), F.xxhash64(digest).alias("payload"),
+        F.when(page_id.isNull(), F.monotonically_increasing_id()).otherwise(0).alias("row"))
+
+
+def _first_places(sizes: DataFrame, shard_bytes: int, folder: str) -> list[tuple[int, int, int]]:
+    """The first place of every shard: wherever the bytes before a page, summed in order, reach a multiple of ``shard_bytes``."""
+    spark = sizes.sparkSession
+    ordered = sizes.select("place", (F.col("size") + 500).alias("size")).repartitionByRange("place")
+    ordered.withColumn("part", F.spark_partition_id()).write.parquet(f"{folder}/ordered")
+    ordered = spark.read.parquet(f"{folder}/ordered")
+    # sums within each part go on from the sum of the parts before it; only parts, not pages, meet in one task
+    parts = ordered.groupBy("part").agg(F.sum("size").alias("all"))
+    before = parts.select("part", (F.sum("all").over(Window.orderBy("part")) - F.col("all")).alias("before"))
+    within = F.sum("size").over(Window.partitionBy("part").orderBy("place")) - F.col("size")
+    shard = F.floor((F.col("before") + F.col("within")) / shard_bytes)
+    cuts = ordered.withColumn("within", within).join(F.broadcast(before), "part").groupBy(shard.alias("shard")).agg(F.min("place").alias("place"))
+    return sorted(tuple(r["place"]) for r in cuts.collect())
+
+
+def _shard_of(place: Column, cuts: list[tuple[int, int, int]]) -> Column:
+    """Number of the last shard that begins at the place or before it, found by halving."""
+    starts = F.arrays_zip(*[F.split(F.lit(",".join(str(c[k]) for c in cuts)), ",").cast("array<bigint>").alias(name)
+                            for k, name in enumerate(("id", "payload", "row"))])
+    steps = [1 << k for k in reversed(range(len(cuts).bit_length()))]
+
+    def halve(at: Column, step: Column) -> Column:
+        return F.when((at + step < len(cuts)) & (F.get(starts, at + step) <= place), at + step).otherwise(at)
+
+    return F.aggregate(F.lit(steps), F.lit(0), halve) if len(cuts) > 1 else F.lit(0)
+
+
 def write_archives(pages: DataFrame, folder: str, least_shared: int = 1000, shard_bytes: int = 16 << 20, roll_bytes: int = 4 << 20,
                    date: str = "2000-01-01T00:00:00Z") -> DataFrame:
     """Write every row of ``page_id, url, html`` as a record; returns the manifest: ``file, records, bytes``.
@@ -102,27 +140,20 @@ def write_archives(pages: DataFrame, folder: str, least_shared: int = 1000, shar
     store.create_dir(archives, recursive=True)
     pages = pages.select(F.col("page_id").cast("long").alias("page_id"), "url", F.coalesce("html", F.lit("")).alias("html")) \
         .withColumns({"digest": F.sha1("html"), "size": F.octet_length("html").cast("long")})
-    pages.select("page_id", "digest", "size").write.parquet(f"{folder}/sizes")
+    place = _place(F.col("page_id"), F.col("digest"))
+    pages.select("page_id", "digest", "size", place.alias("place")).write.parquet(f"{folder}/sizes")
     sizes = spark.read.parquet(f"{folder}/sizes")
     heads = sizes.where(F.col("size") >= least_shared).groupBy("digest").agg(
         F.max("page_id").alias("head"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
     # stored, so that Spark knows its size: while it is small, pages need no shuffle to meet it
     heads.write.parquet(f"{folder}/heads")
     heads = spark.read.parquet(f"{folder}/heads")
-    low, high = sizes.agg(F.min("page_id"), F.max("page_id")).first()
-    width = max(1, -(-((high or 0) - (low or 0) + 1) // BINS))
-    bin_of = F.coalesce(F.floor((F.col("page_id") - F.lit(low or 0)) / width), F.lit(0)).cast("int")
-    # at most BINS rows, so the running sum and the broadcast stay small
-    cuts = sizes.groupBy(bin_of.alias("bin")).agg(F.sum(F.col("size") + 500).alias("size"))
-    cuts = cuts.select("bin", F.floor((F.sum("size").over(Window.partitionBy(F.lit(0)).orderBy("bin")) - F.col("size")) / shard_bytes)
-                       .cast("int").alias("shard")).cache()
-    shards = (cuts.agg(F.max("shard")).first()[0] or 0) + 1
-    placed = (pages.withColumn("bin", bin_of).join(F.broadcast(cuts), "bin").join(heads, "digest", "left")
+    cuts = _first_places(sizes, shard_bytes, folder)
+    placed = (pages.withColumn("shard", _shard_of(place, cuts)).join(heads, "digest", "left")
               .select("shard", "page_id", "url", "html", "head")
-              .repartition(shards, "shard").sortWithinPartitions("shard", "page_id", "html", "url"))
+              .repartitionById(max(1, len(cuts)), "shard").sortWithinPartitions("shard", "page_id", "html", "url"))
     placed.mapInArrow(_writer(f"{folder}/archives", roll_bytes, date), "file string, records long, bytes long") \
         .write.parquet(f"{folder}/manifest")
-    cuts.unpersist()
     return spark.read.parquet(f"{folder}/manifest")
 
 

@@ -220,6 +220,32 @@ def test_archives_round_trip_with_revisits(spark):
         i: (len((h or "").encode()), hashlib.sha1((h or "").encode()).hexdigest()) for i, _, h in rows}
 
 
+def test_archive_shards_have_equal_bytes_wherever_ids_lie(spark, tmp_path):
+    # ids from 1 up, one far outlier, and a third of the pages without an id; every other page is a copy
+    rows = [(None if i % 3 == 0 else 2**62 if i == 1 else i, f"http://h/{i}", "".join(_words(i // 2, 400))) for i in range(1200)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string").repartition(7)
+    manifests = []
+    for name in ("one", "two"):
+        folder = f"file:{tmp_path}/{name}"
+        found = warc.write_archives(pages if name == "one" else pages.repartition(3), folder, shard_bytes=200_000, roll_bytes=20_000).collect()
+        manifests.append({r.file: (r.records, r.bytes) for r in found})
+        back = warc.read_archives(spark, folder).collect()
+        assert sorted((r.page_id or 0, r.url, r.payload_bytes) for r in back) == sorted((i or 0, u, len(h)) for i, u, h in rows)
+    shards = collections.Counter()
+    for file, (records, _) in manifests[0].items():
+        shards[file.split("-")[1]] += records
+    assert 8 <= len(shards) <= 14 and max(shards.values()) < 1.5 * sorted(shards.values())[len(shards) // 2]
+    assert len(manifests[0]) > 2 * len(shards)
+
+
+def test_archives_go_where_spark_writes(monkeypatch):
+    met = []
+    monkeypatch.setattr(warc.fs, "FileSystem", type("Known", (), {"from_uri": met.append}))
+    for uri in ("s3a://bucket/a", "file:/a", "file:///a", "gs://bucket/a", "hdfs://host/a", "/a"):
+        warc._store(uri)
+    assert met == ["s3://bucket/a", "file:///a", "file:///a", "gs://bucket/a", "hdfs://host/a", "/a"]
+
+
 def test_columns_of_any_name_pass_through(spark):
     clash = ["_row", "_id", "_times", "_read"]
     docs = _docs(spark, ["a b c", "a b c", "d e"]).selectExpr("*", *[f"doc_id + 10 as {c}" for c in clash])
