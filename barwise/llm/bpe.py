@@ -23,6 +23,11 @@ from barwise.llm.text import unused
 
 KEPT_WORDS = 300_000  # in a worker's memory, before it starts anew
 
+#: Capitals new in Unicode 16, which Python's tables lack, and their small letters.
+NEW_CAPITALS = str.maketrans(
+    {0x1C89: 0x1C8A, 0xA7CB: 0x264, 0xA7CC: 0xA7CD, 0xA7DA: 0xA7DB, 0xA7DC: 0x19B} | {c: c + 32 for c in range(0x10D50, 0x10D66)})
+NEW_CAPITAL = regex.compile("[" + "".join(map(chr, NEW_CAPITALS)) + "]")
+
 WHITE_SPACE = regex.compile(r"\p{White_Space}+")
 
 _state: dict[str, WordEncoder] = {}
@@ -44,6 +49,16 @@ def byte_letters() -> list[str]:
     return [chr(b) if b in own else chr(next(free)) for b in range(256)]
 
 
+class Decoder:
+    """Texts of token ids: the tokens, word ends and special ones included, joined by spaces."""
+
+    def __init__(self, spec: dict):
+        self.tokens = {str(i): token for token, i in [*spec["vocab"].items(), *spec["special"].items()]}
+
+    def text(self, ids: Iterable[str]) -> str:
+        return " ".join([self.tokens[i] for i in ids if i in self.tokens])
+
+
 class Endings:
     """Which tokens end at each letter of a word, read from left to right.
 
@@ -80,9 +95,9 @@ class WordEncoder:
         self.inner.begun |= self.last.begun  # so one state serves both
         self.fits: dict[tuple[str, str], bool] = {}
         self.ids: dict[str, str] = {}
-        self.tokens: dict[str, str] = {}
         self.chunk_ids: dict[str, str] = {}
-        self.chunk_tokens: dict[str, str] = {}
+        self.chunk_texts: dict[str, str] = {}
+        self.decoder = Decoder(spec)
         self.pattern = regex.compile(spec["split"].replace(r"\s", r"\p{White_Space}"))
         self.special = spec["special"]
         self.special_pattern = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")")
@@ -124,7 +139,6 @@ class WordEncoder:
         """Encode distinct words along their trie."""
         if len(self.ids) + len(words) > KEPT_WORDS:
             self.ids.clear()
-            self.tokens.clear()
             self.fits.clear()
         known, path = self.ids, ""
         lasts, starts, states = [""], [0], [""]
@@ -152,7 +166,6 @@ class WordEncoder:
                 at = starts[at]
             tokens.reverse()
             known[word] = " ".join([str(self.vocab[t]) for t in tokens])
-            self.tokens[word] = " ".join(tokens)
             path = spelled
 
     def _chunks(self, text: str) -> list[str]:
@@ -161,6 +174,8 @@ class WordEncoder:
             return [c for part in self.special_pattern.split(text)
                     for c in ([part] if part in self.special else self._chunks(part))]
         text = unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
+        if not text.isascii() and NEW_CAPITAL.search(text):
+            text = text.translate(NEW_CAPITALS)
         if any(c in text for c in "\x1c\x1d\x1e\x1f"):  # white space to str.split only
             return [c for c in WHITE_SPACE.split(text) if c]
         return text.split()
@@ -171,18 +186,17 @@ class WordEncoder:
         new = set().union(*cut) - self.chunk_ids.keys()
         if len(self.chunk_ids) + len(new) > KEPT_WORDS:
             self.chunk_ids.clear()
-            self.chunk_tokens.clear()
+            self.chunk_texts.clear()
             new = set().union(*cut)
         words = {c: [c] if c in self.special else self.pattern.findall(c) for c in new}
         self.learn({w for found in words.values() for w in found if w not in self.special})
         self.ids |= {t: str(i) for t, i in self.special.items()}
-        self.tokens |= {t: t for t in self.special}
         for c, found in words.items():
             self.chunk_ids[c] = " ".join([self.ids[w] for w in found])
-            self.chunk_tokens[c] = " ".join([self.tokens[w] for w in found])
+            self.chunk_texts[c] = self.decoder.text(self.chunk_ids[c].split())
         for chunks in cut:
             ids = " ".join(map(self.chunk_ids.__getitem__, chunks))
-            yield ids.count(" ") + 1 if chunks else 0, ids, " ".join(map(self.chunk_tokens.__getitem__, chunks))
+            yield ids.count(" ") + 1 if chunks else 0, ids, " ".join(map(self.chunk_texts.__getitem__, chunks))
 
 
 def text_groups(texts: pa.Array, limit: int = 1 << 20) -> Iterator[list[str]]:
@@ -230,3 +244,21 @@ def encode_documents(docs: DataFrame, tokenizer_path: str, keep_ids: bool = Fals
     types = ["long", "string", "string", "array<int>"]
     schema = ", ".join([*[f"`{f.name}` {f.dataType.simpleString()}" for f in fields], *[f"{n} {t}" for n, t in zip(added, types)]])
     return docs.select(*[f.name for f in fields]).withColumn(read, F.coalesce("text", F.lit(""))).mapInArrow(encode, schema)
+
+
+def decode_documents(docs: DataFrame, tokenizer_path: str, ids: str = "token_ids") -> DataFrame:
+    """Add ``decoded``, the text that the token ids of every row stand for; all columns stay.
+
+    Ids that are null or not in the vocabulary are left out. Rows without ids get an empty text.
+    """
+    fields = [f for f in docs.schema.fields if f.name != "decoded"]
+    shared = docs.sparkSession.sparkContext.broadcast(read_tokenizer(tokenizer_path))
+
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        decoder = Decoder(shared.value)
+        for batch in batches:
+            texts = [decoder.text(map(str, row.as_py() or ())) for row in batch.column(ids)]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, "decoded"])
+
+    schema = ", ".join([*[f"`{f.name}` {f.dataType.simpleString()}" for f in fields], "decoded string"])
+    return docs.select(*[f"`{f.name}`" for f in fields]).mapInArrow(decode, schema)

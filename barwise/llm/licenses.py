@@ -2,7 +2,7 @@
 
 A text is read as words: runs of ASCII letters, digits and non-ASCII
 characters, lower-cased. Each rule is a regular expression over words with a
-priority. Rules run only on texts that hold their keyword. A detection that
+priority: licences by name, and by sentences of their own text. Rules run only on texts that hold their keyword. A detection that
 lies inside one of the same or a higher priority is suppressed, so "GNU Lesser
 General Public License" does not also report the GPL.
 
@@ -16,6 +16,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from barwise.llm.text import unused
+
 #: Phrases that always count, wherever their words stand together: label and phrase.
 BASE_PHRASES = {
     "mit": "under the mit license",
@@ -111,6 +113,21 @@ proprietary | all rights | all rights reserved( no licen[cs]e( is)? granted)
 openrail | openrail | (bigscience )?openrail( m)?( licen[cs]e)?
 """
 
+#: Sentences of licence texts, which tell a licence that nothing names: label | priority | keyword | words; ~ stands for some others.
+SENTENCES = """
+mit | 2 | hereby granted free of charge | permission is hereby granted free of charge to any person obtaining a copy of this software
+boost-1 | 2 | hereby granted free of charge | permission is hereby granted free of charge to any person or organization obtaining a copy of the software
+isc | 2 | with or without fee | permission to use copy modify and( or)? distribute this software for any purpose with or without fee is hereby granted
+postgresql | 2 | without a written agreement | permission to use copy modify and distribute this software and its documentation for any purpose without fee and without a written agreement is hereby granted
+bsd-4 | 1 | all advertising materials | redistribution and use in source and binary forms with or without modification are permitted~ all advertising materials mentioning features~ endorse or promote products
+bsd-3 | 2 | endorse or promote products | redistribution and use in source and binary forms with or without modification are permitted~ endorse or promote products
+bsd-2 | 3 | redistribution and use in source | redistribution and use in source and binary forms with or without modification are permitted
+zlib | 2 | altered source versions | in no event will the authors be held liable for any damages~ altered source versions must be plainly marked
+apache-2 | 2 | each contributor hereby grants | each contributor hereby grants to you a perpetual worldwide non exclusive no charge royalty free irrevocable copyright licen[cs]e
+unlicense | 2 | free and unencumbered software | free and unencumbered software released into the public domain
+"""
+OTHERS = 200  # words that ~ stands for at most
+
 #: Ways to refer to a licence, most binding first: score and words before the name.
 FORMS = (
     (1.0, "spdx license identifier "),
@@ -119,7 +136,7 @@ FORMS = (
 )
 
 #: Every rule's match holds one of these, in any case; other texts skip the rules.
-GATE = ("licen", "gpl", "wtfpl", "openrail", "creative", "public", "apache", "bsd", "cc0")
+GATE = ("licen", "gpl", "wtfpl", "openrail", "creative", "public", "apache", "bsd", "cc0", "redistribution", "hereby", "liable")
 GATE_PAIRS = (("cc", "by"), ("same", "terms"))  # with anything between that parts words
 
 DETECTIONS = "array<struct<first:bigint,minus_last:bigint,priority:int,label:string,score:double>>"
@@ -136,12 +153,16 @@ def signature_rules() -> list[tuple[str, int, float, str, str]]:
     names = [[x.strip() for x in line.split("|", 2)] for line in LICENSES.strip().splitlines()]
     for priority, (score, before) in enumerate(FORMS, 1):
         rules += [(label, priority, score, keyword, f"{before}({name})") for label, keyword, name in names]
+    for line in SENTENCES.strip().splitlines():
+        label, priority, keyword, words = (x.strip() for x in line.split("|", 3))
+        rules.append((label, int(priority), 0.95, keyword, words))
     return rules
 
 
 def _over_numbered_words(pattern: str) -> str:
     """The pattern for text in which each word is followed by # and its position."""
-    return " " + pattern.replace(" ?", r"(#\d+ )?").replace(" ", r"#\d+ ").replace(r"(#\d+#\d+ )?", r"(#\d+ )?") + r"#\d+"
+    numbered = pattern.replace(" ?", r"(#\d+ )?").replace(" ", r"#\d+ ").replace(r"(#\d+#\d+ )?", r"(#\d+ )?")
+    return " " + numbered.replace("~", rf"(#\d+ [^# ]+){{0,{OTHERS}}}?") + r"#\d+"
 
 
 def _rule_table() -> Column:
@@ -222,13 +243,14 @@ def scan_licenses(docs: DataFrame, text: str = "text") -> DataFrame:
     whole = F.coalesce(F.col(text), F.lit(""))
     plain = F.concat(F.lit(" "), F.translate(F.regexp_replace(whole, _BETWEEN, " "), _UPPER, _LOWER), F.lit(" "))
     found = F.when(_may_name_one(F.lower(whole)), _once(plain, _found)).otherwise(F.array().cast(DETECTIONS))
+    standing = unused("_standing", docs.columns)
     return (
         docs.withColumn("detections", found)
-        .withColumn("_standing", _standing(F.col("detections")))
+        .withColumn(standing, _standing(F.col("detections")))
         .withColumns({
             "n_words": F.regexp_count(whole, F.lit(_WORD)).cast("long"),
-            "license_labels": F.array_sort(F.col("_standing.labels")),
-            "license_score": F.col("_standing.score"),
+            "license_labels": F.array_sort(F.col(standing)["labels"]),
+            "license_score": F.col(standing)["score"],
         })
-        .drop("_standing")
+        .drop(standing)
     )

@@ -9,6 +9,7 @@ import os
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from barwise.llm import bpe, copies, language, licenses, lm, mixing, near, rules, unigram, warc
 
@@ -70,6 +71,26 @@ def test_every_way_to_name_a_licence_is_found_alone(spark):
     assert not missed
 
 
+def test_licences_are_known_by_their_sentences(spark):
+    bsd = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following
+        conditions are met: 1. Redistributions of source code must retain the above copyright notice. """
+    texts = {
+        "mit": "Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software and associated files",
+        "isc": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted",
+        "bsd-2": bsd,
+        "bsd-3": bsd + "2. Neither the name of the holder may be used to endorse or promote products derived from it.",
+        "bsd-4": bsd + "3. All advertising materials mentioning features must say so. 4. The name may not endorse or promote products.",
+        "apache-2": "each Contributor hereby grants to You a perpetual, worldwide, non-exclusive, no-charge, royalty-free, irrevocable copyright license to",
+        "unlicense": "This is free and unencumbered software released into the public domain.",
+    }
+    prose = ["She was hereby granted a wish, free of charge.", "Redistribution of income in binary terms", "He is liable for any damages", *ODD]
+    docs = _docs(spark, [*texts.values(), *prose]).withColumn("_standing", F.col("doc_id"))
+    found = {r.doc_id: r for r in licenses.scan_licenses(docs).collect()}
+    assert [found[i].license_labels for i in range(len(texts))] == [[label] for label in texts]
+    assert not any(found[len(texts) + i].license_labels for i in range(len(prose)))
+    assert all(r._standing == i for i, r in found.items())
+
+
 def test_mix_meets_targets_and_cap(spark):
     rows = [(i, " ".join(["w"] * (i % 50)), ["a", "b", None][min(i % 9, 2)]) for i in range(900)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
@@ -97,8 +118,6 @@ def test_long_documents_keep_their_chance_in_the_mix(spark):
 def test_quotas_follow_the_highest_quotients(spark):
     claims = [53.0, 24.0, 23.0, 23.0, 0.0, 7.5]
     parties = spark.createDataFrame([(i, c) for i, c in enumerate(claims)], "party int, claim double")
-    from pyspark.sql import functions as F
-
     for seats in (0, 1, 7, 10, 101):
         won = [0] * len(claims)
         for _ in range(seats):
@@ -149,6 +168,23 @@ def test_encoding_equals_the_tokenizers_library(spark):
         assert r.decoded_sha256 == hashlib.sha256(library.decode(ids, skip_special_tokens=False).encode()).hexdigest()
 
 
+def test_stored_ids_decode_to_the_librarys_text(spark):
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    library, draw = Tokenizer.from_file(path), random.Random(7)
+    letters = "etaoin shrdlu,.!'0123\n ÉßΣçñ漢字🙂\ua7cb\ua7dc\U00010d50"
+    texts = [*ODD, *["".join(draw.choices(letters, k=draw.randint(1, 200))) for _ in range(300)]]
+    encoded = bpe.encode_documents(_docs(spark, texts), path, keep_ids=True).withColumn("decoded", F.lit(1))
+    for r in bpe.decode_documents(encoded, path).collect():
+        ids = library.encode(texts[r.doc_id] or "", add_special_tokens=False).ids
+        assert r.token_ids == ids
+        assert r.decoded == library.decode(ids, skip_special_tokens=False)
+        assert r.decoded_sha256 == hashlib.sha256(r.decoded.encode()).hexdigest()
+    odd = spark.createDataFrame([(None,), ([],), ([None, -1, 10**8],)], "token_ids array<int>")
+    assert [r.decoded for r in bpe.decode_documents(odd, path).collect()] == ["", "", ""]
+
+
 def test_unigram_counts_equal_plain_dynamic_programming():
     pieces = {p: -math.log(i + 2) for i, p in enumerate(["▁", "a", "b", "ab", "▁a", "aba", "▁ab", "ba", "bb"])}
     counter, words = unigram.WordCounter(pieces), {*_words(3, 200, "abc"), "é"}
