@@ -1,144 +1,87 @@
-"""Streaming bar jobs: deduplicated hourly intake, weekly bars, trade intake and hourly trade bars.
+"""Streaming bar jobs: hourly intake with weekly bars, trade intake with hourly bars.
 
-Each job reads a file stream in delivery order and processes it in
-micro-batches with ``foreachBatch``. Bars are kept as versions: every batch
-rewrites the buckets it touched (``bars/batch=N``), and readers take the
-newest version of each bucket that is already closed. A late row therefore
-repairs the bucket it belongs to, even after that bucket was first emitted.
+A micro-batch brings the first deliveries of its keys (see ``intake``). They are
+kept by calendar part, the week or day that they belong to, and the bars of the
+parts that the batch touched are built again from all kept rows of those parts.
+Both writes replace whole partitions, so a batch that is repeated after a
+failure leaves the same files.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
-
-from barwise.functions.columns import SERIES, TS, hour_start, nan_to_null, week_start
-from barwise.operators.bars import resample_ohlcv, tick_ohlcv_bars
-from barwise.streaming.store import REPAIR_BATCH, ArrivalStore, _exists, _overwrite_partitions, run_available
-
-HOURLY_COLUMNS = ("open", "high", "low", "close", "volumefrom", "volumeto")
-WEEK_DAYS = 7
-
-
-def hourly_store(root: str, lateness_hours: int = 72) -> ArrivalStore:
-    """First delivery (lowest ``ingest_seq``) of each ``(series_id, ts)`` hour."""
-    return ArrivalStore(f"{root}/hourly", (SERIES, TS), ("ingest_seq",), TS, lateness_hours * 3600)
-
-
-def trade_store(root: str, lateness_hours: int = 72) -> ArrivalStore:
-    """Each trade once; redeliveries are identical, the first receipt is kept."""
-    return ArrivalStore(f"{root}/trades", ("trade_id",), ("received_at",), TS, lateness_hours * 3600)
+from collections.abc import Callable
+from dataclasses import dataclass
 
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-def _rebuild(store_rows: DataFrame, touched: DataFrame, bucket: Column, days_per_bucket: int,
-             build) -> DataFrame:
-    """Rebuild the touched ``(series_id, bucket)`` cells from all stored rows of those cells."""
-    cells = touched.select(SERIES, bucket.alias("bucket")).distinct()
-    days = cells.select(F.explode(F.sequence(F.to_date("bucket"),
-                                             F.date_add(F.to_date("bucket"), days_per_bucket - 1))).alias("day"))
-    rows = store_rows.join(days.distinct(), "day", "left_semi").withColumn("bucket", bucket)
-    rows = rows.join(cells, [SERIES, "bucket"], "left_semi").drop("bucket", "day", "batch")
-    return build(rows)
+from barwise.functions.columns import BAR_COLUMNS, SERIES, TS, nan_to_null, week_start
+from barwise.operators.bars import first_delivery, resample_ohlcv, tick_ohlcv_bars
+from barwise.streaming.intake import first_deliveries, overwrite_partitions, run_available
 
+LATENESS = "72 hours"
+REPAIR = -1  # stands for the batch of rows that came too late for the stream
 
-def _publish(versions_path: str, cells: DataFrame, version: int) -> None:
-    """Write rebuilt cells as batch ``version``; the newest write of a cell wins when read.
 
-    Stream batches overwrite their own partition (a replay rewrites it);
-    repairs append, since each repair run only adds rows.
-    """
-    stamped = cells.withColumns({"written_at": F.current_timestamp(), "batch": F.lit(version)})
-    if version == REPAIR_BATCH:
-        stamped.write.mode("append").partitionBy("batch").parquet(versions_path)
-    else:
-        _overwrite_partitions(stamped, versions_path, ["batch"])
+@dataclass(frozen=True)
+class BarStream:
+    """Rows kept once for each key, and the bars built from them."""
 
+    keys: tuple[str, ...]
+    order: str
+    part: Callable[[str], Column]
+    build: Callable[[DataFrame], DataFrame]
+    bar_seconds: int
 
-def closed_cells(spark: SparkSession, versions_path: str, store: ArrivalStore, width_seconds: int) -> DataFrame:
-    """Newest version of every cell that ends at or before the greatest event time seen."""
-    versions = spark.read.parquet(versions_path)
-    newest = Window.partitionBy(SERIES, TS).orderBy(F.col("written_at").desc(), F.col("batch").desc())
-    latest = versions.withColumn("__v", F.row_number().over(newest)).filter(F.col("__v") == 1).drop(
-        "__v", "batch", "written_at"
-    )
-    horizon_us = store.table(spark).agg(F.max(F.unix_micros(TS))).collect()[0][0]
-    if horizon_us is None:
-        return latest.limit(0)
-    return latest.filter(F.unix_micros(TS) + F.lit(width_seconds * 1_000_000) <= F.lit(horizon_us))
+    def first(self, rows: DataFrame) -> DataFrame:
+        return first_delivery(rows, list(self.keys), F.col(self.order), [c for c in rows.columns if c not in self.keys])
 
 
 def _weekly(rows: DataFrame) -> DataFrame:
-    clean = rows.withColumns({c: nan_to_null(c) for c in HOURLY_COLUMNS})
-    return resample_ohlcv(clean)
-
-
-def hourly_stream_job(stream: DataFrame, root: str, checkpoint: str, lateness_hours: int = 72) -> None:
-    """Deduplicate a stream of landed hourly bars and keep weekly bars current.
-
-    ``root`` receives ``hourly/`` (the first-arrival store) and ``weekly/``
-    (weekly bar versions). Run ``repair_hourly`` after the stream to take in
-    rows later than the lateness bound.
-    """
-    store = hourly_store(root, lateness_hours)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        new = store.ingest(batch, batch_id)
-        stored = batch.sparkSession.read.parquet(store.rows_path)
-        weeks = _rebuild(stored, new, week_start(TS), WEEK_DAYS, _weekly)
-        _publish(f"{root}/weekly", weeks, batch_id)
-
-    run_available(stream, handle, checkpoint)
-
-
-def repair_hourly(spark: SparkSession, root: str, lateness_hours: int = 72) -> None:
-    """Take in late rows and re-emit the weeks they belong to; safe to run again."""
-    store = hourly_store(root, lateness_hours)
-    added = store.repair(spark)
-    if added is None:
-        return
-    stored = spark.read.parquet(store.rows_path)
-    _publish(f"{root}/weekly", _rebuild(stored, added, week_start(TS), WEEK_DAYS, _weekly), REPAIR_BATCH)
-
-
-def deduplicated_hourly(spark: SparkSession, root: str) -> DataFrame:
-    return hourly_store(root).table(spark)
-
+    return resample_ohlcv(rows.withColumns({c: nan_to_null(c) for c in BAR_COLUMNS}))
 
-def closed_weekly_bars(spark: SparkSession, root: str) -> DataFrame:
-    if not _exists(spark, f"{root}/weekly"):
-        raise FileNotFoundError(f"no weekly bars under {root}")
-    return closed_cells(spark, f"{root}/weekly", hourly_store(root), WEEK_DAYS * 86400)
 
+HOURS = BarStream((SERIES, TS), "ingest_seq", lambda ts: F.to_date(week_start(ts)), _weekly, 7 * 86400)
+TRADES = BarStream(("trade_id", TS), "received_at", F.to_date, tick_ohlcv_bars, 3600)
 
-def tick_stream_job(stream: DataFrame, root: str, checkpoint: str, lateness_hours: int = 72) -> None:
-    """Keep each trade once and keep hourly trade bars current.
 
-    ``root`` receives ``trades/`` (the first-receipt store) and ``hourly/``
-    (hourly bar versions). Run ``repair_ticks`` after the stream.
-    """
-    store = trade_store(root, lateness_hours)
+def _keep(rows: DataFrame, root: str, kind: BarStream, batch: int) -> None:
+    """Store a batch's rows and build the bars of their parts again."""
+    spark = rows.sparkSession
+    rows = rows.withColumns({"part": kind.part(TS), "batch": F.lit(batch)}).persist()
+    try:
+        parts = [r["part"] for r in rows.select("part").distinct().collect()]  # weeks or days: bounded by the calendar
+        if not parts:
+            return
+        if batch == REPAIR:
+            rows.write.mode("append").partitionBy("part", "batch").parquet(f"{root}/rows")
+        else:
+            overwrite_partitions(rows, f"{root}/rows", ["part", "batch"])
+    finally:
+        rows.unpersist()
+    touched = spark.read.parquet(f"{root}/rows").where(F.col("part").isin(parts)).drop("part", "batch")
+    overwrite_partitions(kind.build(kind.first(touched)).withColumn("part", kind.part(TS)), f"{root}/bars", ["part"])
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        new = store.ingest(batch, batch_id)
-        stored = batch.sparkSession.read.parquet(store.rows_path)
-        hours = _rebuild(stored, new, hour_start(TS), 1, tick_ohlcv_bars)
-        _publish(f"{root}/hourly", hours, batch_id)
 
-    run_available(stream, handle, checkpoint)
+def bar_stream_job(stream: DataFrame, root: str, checkpoint: str, kind: BarStream, lateness: str = LATENESS) -> None:
+    """Keep the first delivery of each key of the stream under ``root``, and the bars built from them current."""
+    first = first_deliveries(stream, list(kind.keys), F.col(kind.order), lateness)
+    run_available(first, lambda batch, number: _keep(batch, root, kind, number), checkpoint)
 
 
-def repair_ticks(spark: SparkSession, root: str, lateness_hours: int = 72) -> None:
-    store = trade_store(root, lateness_hours)
-    added = store.repair(spark)
-    if added is None:
-        return
-    stored = spark.read.parquet(store.rows_path)
-    _publish(f"{root}/hourly", _rebuild(stored, added, hour_start(TS), 1, tick_ohlcv_bars), REPAIR_BATCH)
+def repair(landed: DataFrame, root: str, kind: BarStream) -> None:
+    """Take in landed rows whose key the stream dropped as too late; running it again adds nothing."""
+    kept = landed.sparkSession.read.parquet(f"{root}/rows").select(*kind.keys)
+    _keep(kind.first(landed).join(kept, list(kind.keys), "left_anti"), root, kind, REPAIR)
 
 
-def kept_trades(spark: SparkSession, root: str) -> DataFrame:
-    return trade_store(root).table(spark)
+def kept_rows(spark: SparkSession, root: str, kind: BarStream) -> DataFrame:
+    """Each key once, as first delivered."""
+    return kind.first(spark.read.parquet(f"{root}/rows").drop("part", "batch"))
 
 
-def closed_trade_bars(spark: SparkSession, root: str) -> DataFrame:
-    return closed_cells(spark, f"{root}/hourly", trade_store(root), 3600)
+def closed_bars(spark: SparkSession, root: str, kind: BarStream) -> DataFrame:
+    """Bars that end at or before the latest event time seen."""
+    latest = spark.read.parquet(f"{root}/rows").agg(F.max(F.unix_micros(TS))).first()[0]
+    bars = spark.read.parquet(f"{root}/bars").drop("part")
+    return bars.where(F.unix_micros(TS) + kind.bar_seconds * 1_000_000 <= F.lit(latest))

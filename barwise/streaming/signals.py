@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from barwise.functions.columns import SERIES, TS
 from barwise.operators.bars import clean_bars
 from barwise.operators.signals import latest_signals, latest_votes, vote_consensus
-from barwise.streaming.store import _overwrite_partitions, run_available
+from barwise.streaming.intake import overwrite_partitions, run_available
 
 VOTE_COLUMNS = ("series_id", "ts", "model", "p_up", "run_id", "scored_at")
 BAR_COLUMNS = ("series_id", "ts", "open", "high", "low", "close", "volumefrom", "volumeto", "ingest_seq")
@@ -51,12 +51,12 @@ def signal_stream_job(stream: DataFrame, root: str, checkpoint: str) -> None:
         try:
             for kind, cols in (("vote", VOTE_COLUMNS), ("bar", BAR_COLUMNS)):
                 rows = batch.filter(F.col("kind") == kind).select(*cols).withColumn("batch", F.lit(batch_id))
-                _overwrite_partitions(rows, f"{root}/{kind}s", ["batch"])
+                overwrite_partitions(rows, f"{root}/{kind}s", ["batch"])
             touched = batch.select(SERIES).distinct()
             fresh = _refresh(spark, root, touched).select(*SIGNAL_COLUMNS)
             markers = touched.select(SERIES, *[F.lit(None).alias(c) for c in SIGNAL_COLUMNS[1:]])
             out = fresh.unionByName(markers.select(*[F.col(c).cast(fresh.schema[c].dataType) for c in SIGNAL_COLUMNS]))
-            _overwrite_partitions(out.withColumn("batch", F.lit(batch_id)), f"{root}/signals", ["batch"])
+            overwrite_partitions(out.withColumn("batch", F.lit(batch_id)), f"{root}/signals", ["batch"])
         finally:
             batch.unpersist()
 
