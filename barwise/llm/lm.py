@@ -1,12 +1,14 @@
-"""Score texts with a log-bilinear language model over word classes.
+"""Score texts with a log-bilinear language model over frequent words and word classes.
 
-Words fall into classes by how they end. The model gives the probability of the
+The most frequent words are classes of their own, with vectors of their own; all
+others fall into classes by how they end. The model gives the probability of the
 next class from the two before it: the score of a class is the product of its
 vector with the sum of the context's vectors, plus a bias. It is trained with
 noise-contrastive estimation on the counts of all class triples in the training
-texts; there are at most 256**3, however long the corpus. One batch of matrix products then gives the
-exact normaliser of every possible context, so token probabilities sum to one.
-Within its class a word has its share of the class's tokens in the training texts.
+texts; there are at most 512**3, however long the corpus. One batch of matrix
+products then gives the exact normaliser of every possible context, so token
+probabilities sum to one. Within its class a word has its share of the class's
+tokens in the training texts.
 
 Word counts are exact and cover all texts. Each piece of the corpus asks for the
 totals of its distinct words only: packed lists go to the range of hashes that
@@ -28,7 +30,8 @@ from pyspark.sql import functions as F
 from barwise.llm.text import LOWER, SPACE, hashes, mixed, pieces, slices
 from barwise.sources.tables import run_folder
 
-CLASSES = 256
+ENDINGS = 256  # classes of words by their ending; those of frequent words follow
+CLASSES = 512
 END = np.uint64(0)  # stands for the end of a text; class 0 is its own
 PIECE = 4 << 20
 GROUP = 1 << 19  # triples that one task trains on at a time, about
@@ -54,7 +57,7 @@ def _read(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray
     low = LOWER[data]
     starts, ends, before = slices(~SPACE[low], offsets)
     tail = low[ends - 1].astype(np.uint64) * np.uint64(256) + np.where(ends - starts > 1, low[np.maximum(ends - 2, 0)], 0).astype(np.uint64)
-    kinds = (mixed(tail + np.uint64(1)) % np.uint64(CLASSES - 1)).astype(np.int16) + 1
+    kinds = (mixed(tail + np.uint64(1)) % np.uint64(ENDINGS - 1)).astype(np.int16) + 1
     words = np.insert(np.maximum(hashes(low, starts, ends), np.uint64(1)), before[1:], END)
     return words, np.insert(kinds, before[1:], 0), before + np.arange(len(before))
 
@@ -98,7 +101,7 @@ def _asked(bits: int):
 
 
 def _totals(group: pa.Table) -> pa.Table:
-    """Training counts of one range of words, for each piece that asked; and, as piece -1, by class."""
+    """Training counts of one range of words, for each piece that asked; and, as piece -1, by ending and of its top words."""
     lists = [np.frombuffer(x.as_py(), np.uint64) for x in group.column("words")]
     words, index = np.unique(np.concatenate(lists), return_inverse=True)
     counts = np.concatenate([np.frombuffer(x.as_py(), np.int32) for x in group.column("counts")])
@@ -106,16 +109,44 @@ def _totals(group: pa.Table) -> pa.Table:
     kinds[index] = np.concatenate([np.frombuffer(x.as_py(), np.int16) for x in group.column("kinds")])
     total = np.bincount(index, counts, len(words)).astype(np.int64)
     answers = np.split(total[index], np.cumsum([len(x) for x in lists])[:-1])
-    by_class = np.concatenate([np.bincount(kinds, total, CLASSES), np.bincount(kinds, total > 0, CLASSES)]).astype(np.int64)
+    by_class = np.concatenate([np.bincount(kinds, total, ENDINGS), np.bincount(kinds, total > 0, ENDINGS)]).astype(np.int64)
+    top = np.lexsort((words, -np.where(words == END, 0, total)))[: CLASSES - ENDINGS]
+    top = top[(words[top] != END) & (total[top] > 0)]
+    frequent = [{"word": int(w), "n": int(n), "kind": int(k)} for w, n, k in zip(words[top].view(np.int64), total[top], kinds[top])]
     part = group.column("part")[0].as_py()
     return pa.table({
         "part": pa.array([part] * (len(lists) + 1), pa.int64()),
         "piece": pa.array([*group.column("piece").to_pylist(), -1], pa.int64()),
         "totals": pa.array([*[a.tobytes() for a in answers], None], pa.binary()),
         "by_class": pa.array([*[None] * len(lists), by_class.tolist()], pa.list_(pa.int64())),
+        "frequent": pa.array([*[None] * len(lists), frequent], pa.list_(pa.struct({"word": pa.int64(), "n": pa.int64(), "kind": pa.int64()}))),
     })
 
 
+def _own_classes(frequent: np.ndarray):
+    """Gives the words of the sorted list classes of their own; the pieces' lists of words are no longer needed then."""
+
+    def rename(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            renamed = []
+            for words, kinds in zip(batch.column("words"), batch.column("kinds")):
+                words, kinds = np.frombuffer(words.as_buffer(), np.uint64), np.frombuffer(kinds.as_buffer(), np.int16).copy()
+                if len(frequent):
+                    at = np.minimum(np.searchsorted(frequent, words), len(frequent) - 1)
+                    own = frequent[at] == words
+                    kinds[own] = ENDINGS + at[own]
+                renamed.append(kinds.tobytes())
+            names = [n for n in batch.schema.names if n not in ("words", "kinds")]
+            yield pa.RecordBatch.from_arrays([*[batch.column(n) for n in names], pa.array(renamed, pa.binary())], [*names, "kinds"])
+
+    return rename
+
+
+def word_shares(count: np.ndarray, kinds: np.ndarray, tokens: np.ndarray, types: np.ndarray) -> np.ndarray:
+    """Each word's share of its class; in a class of many, unseen words have one more count together."""
+    return np.where(kinds < ENDINGS, (count + 1) / (tokens + types + 1)[kinds], 1.0)
+
+
 def _summed(found: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
     triples, index = np.unique(np.concatenate([t for t, _ in found]), return_inverse=True)
     n = np.bincount(index, np.concatenate([n for _, n in found]), len(triples)).astype(np.int64)
@@ -263,15 +294,25 @@ def score_texts(docs: DataFrame, seed: int = 11) -> DataFrame:
     bits = max(6, (packed.count() // 4).bit_length())
     packed.select("piece", "words", "counts", "kinds").mapInArrow(
         _asked(bits), "part long, piece long, words binary, counts binary, kinds binary") \
-        .groupBy("part").applyInArrow(_totals, "part long, piece long, totals binary, by_class array<long>") \
+        .groupBy("part").applyInArrow(_totals, "part long, piece long, totals binary, by_class array<long>, "
+                                          "frequent array<struct<word:long,n:long,kind:long>>") \
         .write.parquet(f"{folder}/totals")
     totals = spark.read.parquet(f"{folder}/totals")
-    by_class = np.zeros(2 * CLASSES, np.int64)
+    by_class = np.zeros(2 * ENDINGS, np.int64)
     for r in totals.where("piece = -1").select(F.posexplode("by_class")).groupBy("pos").agg(F.sum("col").alias("n")).collect():
         by_class[r["pos"]] = r["n"]
-    tokens, types = by_class[:CLASSES], by_class[CLASSES:]
-
-    packed.select("held_out", "before", "tokens", "kinds").mapInArrow(_triples, "triple int, n long") \
+    top = totals.where("piece = -1").select(F.inline("frequent")).orderBy(F.desc("n"), "word").limit(CLASSES - ENDINGS).collect()
+    top.sort(key=lambda r: r["word"] % 2**64)
+    tokens, types = np.zeros((2, CLASSES), np.int64)
+    tokens[:ENDINGS], types[:ENDINGS] = by_class[:ENDINGS], by_class[ENDINGS:]
+    for own, r in enumerate(top, ENDINGS):  # they leave the class of their ending
+        tokens[own], types[own] = r["n"], 1
+        tokens[r["kind"]] -= r["n"]
+        types[r["kind"]] -= 1
+    rename = _own_classes(np.array([r["word"] for r in top], np.int64).view(np.uint64))
+
+    packed.select("held_out", "before", "tokens", "words", "kinds").mapInArrow(
+        rename, "held_out array<boolean>, before binary, tokens binary, kinds binary").mapInArrow(_triples, "triple int, n long") \
         .groupBy("triple").agg(F.sum("n").alias("n")).write.parquet(f"{folder}/counts")
     model = train(spark.read.parquet(f"{folder}/counts"), tokens.astype(float), folder, seed=seed)
     shared = spark.sparkContext.broadcast((model, tokens, types))
@@ -285,7 +326,7 @@ def score_texts(docs: DataFrame, seed: int = 11) -> DataFrame:
                 before, index, kinds = (np.frombuffer(row[c].as_buffer(), t) for c, t in (("before", np.int64), ("tokens", np.int32), ("kinds", np.int16)))
                 count = np.concatenate([np.frombuffer(x["totals"].as_buffer(), np.int64) for x in row["answers"]])
                 base = np.log10((count + 1) / (n + v + 1))
-                share = np.log10((count + 1) / (in_class + types + 1)[kinds])
+                share = np.log10(word_shares(count, kinds, in_class, types))
                 steps = model.log_probability(*_history(kinds[index])) / np.log(10) + share[index]
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("ids")[at].values, batch.column("held_out")[at].values, pa.array(np.diff(before)),
@@ -295,5 +336,7 @@ def score_texts(docs: DataFrame, seed: int = 11) -> DataFrame:
                     ["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
     answers = totals.where("piece >= 0").groupBy("piece").agg(F.array_sort(F.collect_list(F.struct("part", "totals"))).alias("answers"))
-    return packed.select("piece", "ids", "held_out", "before", "tokens", "kinds").join(answers, "piece").mapInArrow(
+    renamed = packed.select("piece", "ids", "held_out", "before", "tokens", "words", "kinds").mapInArrow(
+        rename, f"piece long, ids array<{id_type}>, held_out array<boolean>, before binary, tokens binary, kinds binary")
+    return renamed.join(answers, "piece").mapInArrow(
         score, f"doc_id {id_type}, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
