@@ -1,4 +1,4 @@
-"""Recurring checks around live trading: data faults, the week's trade sheet, live results and the regime table."""
+"""Recurring checks around trading: data faults, the week's trade sheet, live results, the regime table, the account."""
 
 from __future__ import annotations
 
@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from barwise.functions.columns import TS, hour_start, week_start
 from barwise.operators import monitoring as mon
+from barwise.operators import portfolio as pf
 from barwise.operators import regime as rg
 from barwise.operators import signals as sg
 from barwise.operators.bars import clean_bars
 from barwise.plans.market import clean_weekly
-from barwise.plans.signals import LEDGER_YEAR, vote_ledger
+from barwise.plans.signals import LEDGER_YEAR, bar_moves, strategy_configs, vote_ledger
 from barwise.sources.tables import read_table, run_folder
 
 SOURCES = (("weekly", "weekly_bars", week_start, 7 * 86400), ("hourly", "hourly_bars", hour_start, 3600))
@@ -55,3 +56,35 @@ def regime_indicators(spark: SparkSession, tables_dir: str, output_dir: str | No
     out = output_dir or run_folder(spark, "regime_indicators")
     rg.regime_indicators(clean_weekly(spark, tables_dir)).write.parquet(out)
     return spark.read.parquet(out)
+
+
+def portfolio_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Equity of one account per configuration that takes the five best signals of each week, over all series.
+
+    The trades taken and a summary for each configuration are written beside the result's data.
+    """
+    out = run_folder(spark, "portfolio")
+    vote_ledger(spark, tables_dir).write.parquet(f"{out}/ledger")
+    ledger = spark.read.parquet(f"{out}/ledger")
+    pf.picked_trades(ledger).write.parquet(f"{out}/trades")
+    pf.portfolio_equity(ledger, spark.read.parquet(f"{out}/trades")).write.parquet(f"{out}/equity")
+    equity = spark.read.parquet(f"{out}/equity")
+    equity.groupBy("config_id").agg(
+        F.sum("n_taken").alias("trades"), F.max_by("equity", TS).alias("final_equity"),
+        F.max(1 - F.col("equity") / F.col("peak_equity")).alias("deepest_drawdown")).write.parquet(f"{out}/summary")
+    return equity
+
+
+def config_choice_test(spark: SparkSession, tables_dir: str, first_year: int = 2020) -> DataFrame:
+    """Does the configuration that won one year also win the next? One row per series and year; a summary by year is written."""
+    out = run_folder(spark, "config_choice")
+    # a year's ledger ends with the last bar whose next one is still in that year
+    year = F.year(F.to_utc_timestamp(TS, F.current_timezone()))
+    moves = bar_moves(spark, tables_dir, first_year, open_end=True).where(
+        year == F.year(F.to_utc_timestamp("next_ts", F.current_timezone())))
+    ledger = sg.signal_ledger(moves, strategy_configs(spark, tables_dir)).withColumn("year", year)
+    pf.yearly_results(ledger).write.parquet(f"{out}/results")
+    pf.chosen_configs(spark.read.parquet(f"{out}/results")).write.parquet(f"{out}/choices")
+    choices = spark.read.parquet(f"{out}/choices")
+    choices.groupBy("test_year").agg(*[F.sum(c).alias(c) for c in ("pnl_pct", "baseline_pnl_pct", "best_pnl_pct")]).write.parquet(f"{out}/summary")
+    return choices

@@ -81,8 +81,23 @@ SELECT config_id, series_id,
 FROM (SELECT * FROM backtest_keys UNION SELECT * FROM live_keys)
 LEFT JOIN backtest USING (config_id, series_id) LEFT JOIN live USING (config_id, series_id)"""
 
+PORTFOLIO_BACKTEST_SQL = f"""{BASE},
+placed AS (
+  SELECT *, row_number() OVER (PARTITION BY config_id, ts ORDER BY consensus_level, round(avg_confidence, 9) DESC, series_id) AS place
+  FROM ledger WHERE should_trade
+),
+weeks AS (
+  SELECT l.config_id, l.ts, count(*) FILTER (WHERE l.should_trade) AS n_candidates, count(p.place) AS n_taken,
+    0.10 * COALESCE(sum(CASE WHEN isfinite(p.pnl_pct) THEN p.pnl_pct END), 0) AS return_pct
+  FROM ledger l LEFT JOIN placed p ON p.config_id = l.config_id AND p.ts = l.ts AND p.series_id = l.series_id AND p.place <= 5
+  GROUP BY l.config_id, l.ts
+),
+grown AS (SELECT *, product(1 + return_pct / 100) OVER (PARTITION BY config_id ORDER BY ts) AS equity FROM weeks)
+SELECT *, greatest(1.0, max(equity) OVER (PARTITION BY config_id ORDER BY ts)) AS peak_equity FROM grown"""
+
 MONITORING_SQL = {
     "bar_quality_audit": BAR_QUALITY_AUDIT_SQL,
     "weekly_trade_sheet": WEEKLY_TRADE_SHEET_SQL,
     "live_vs_backtest": LIVE_VS_BACKTEST_SQL,
+    "portfolio_backtest": PORTFOLIO_BACKTEST_SQL,
 }

@@ -29,7 +29,7 @@ def weekly_consensus(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def strategy_configs(spark: SparkSession, tables_dir: str) -> list[StrategyConfig]:
-    """The strategy configurations of the folder, checked and small enough to apply as literals."""
+    """The strategy configurations of the folder, to be applied as literals."""
     return load_strategy_configs(read_table(spark, tables_dir, "strategy_configs"))
 
 
@@ -200,11 +200,13 @@ def tier_study(spark: SparkSession, tables_dir: str, output_dir: str | None = No
     """Tiered strategy against the baseline gate; writes the per-tier table beside the verdicts."""
     from barwise.sources.tables import run_folder
 
-    per_tier = ev.tier_performance(sg.grade_signals(all_signals(spark, tables_dir)))
     out = output_dir or run_folder(spark, "tier_study")
+    bar_moves(spark, tables_dir).write.mode("overwrite").parquet(f"{out}/moves")
+    moves = spark.read.parquet(f"{out}/moves")  # both sides start from them
+    per_tier = ev.tier_performance(sg.grade_signals(sg.signal_flags(moves)))
     per_tier.write.mode("overwrite").parquet(f"{out}/tier_performance")
     stored = spark.read.parquet(f"{out}/tier_performance")
-    return ev.tier_vs_baseline(stored, vote_ledger(spark, tables_dir))
+    return ev.tier_vs_baseline(stored, sg.signal_ledger(moves, strategy_configs(spark, tables_dir)))
 
 
 def loosen_gate_study(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -1,9 +1,8 @@
 """Strategy configurations: named signal gates.
 
-A configuration is a parameter set, not data that grows: the table holds a
-handful of rows. It is read once, checked against a hard bound, and applied
-as literal columns, so every vote row is expanded in the projection without a
-join.
+A configuration is a parameter set, not data that grows: somebody wrote each
+row by hand. The table is read once and applied as literal columns, so every
+vote row is expanded in the projection without a join.
 """
 
 from __future__ import annotations

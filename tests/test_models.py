@@ -10,6 +10,8 @@ from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from barwise.operators import models as md
+from barwise.operators import regime as rg
+from barwise.plans import models
 from barwise.plans.market import clean_weekly
 from support import data_dir
 
@@ -57,3 +59,41 @@ def test_planted_signal_is_learned_and_probabilities_in_range(spark):
     assert got and all(0.0 <= r.p_up <= 1.0 and 0.5 <= r.confidence <= 1.0 for r in got)
     hits = sum(int(r.predicted_class == r.label) for r in got)
     assert hits / len(got) > 0.9
+
+
+def test_model_jobs_report_and_vote_on_every_series(spark, monkeypatch):
+    small = {name: GBTClassifier(maxIter=2, maxDepth=2, seed=i) for i, name in enumerate(("boost_a", "boost_b", "forest"))}
+    monkeypatch.setattr(md, "classifiers", lambda: small)
+    folder = data_dir("sf0.001")
+    rows = models.scaled_direction_rows(spark, folder).groupBy("series_id", "split").agg(F.count("label").alias("n")).where("n > 0").collect()
+    for job, name in ((models.fit_boosted_a, "boost_a"), (models.fit_boosted_b, "boost_b"), (models.fit_random_forest, "forest")):
+        report = job(spark, folder).collect()
+        assert {(r.series_id, r.split, r.n_rows) for r in report} == {(r.series_id, r.split, r.n) for r in rows}
+        assert all(r.model == name and 0 <= r.accuracy <= 1 and 0 < r.mean_p_up < 1 for r in report)
+    votes = models.model_votes(spark, folder).collect()
+    assert {(r.series_id, r.model) for r in votes} == {(r.series_id, m) for r in rows if r.split == "test" for m in small}
+    assert all(r.confidence == max(r.p_up, 1 - r.p_up) for r in votes)
+
+
+def test_close_forecast_is_in_price_units(spark, monkeypatch):
+    fit = md.close_regressor
+    monkeypatch.setattr(md, "close_regressor", lambda: fit().setMaxIter(3))
+    forecasts = models.forecast_next_close(spark, data_dir("sf0.001")).collect()
+    spans = {r.series_id: r for r in clean_weekly(spark, data_dir("sf0.001")).groupBy("series_id").agg(
+        F.min("close").alias("lo"), F.max("close").alias("hi"), F.max("ts").alias("last")).collect()}
+    assert forecasts
+    for r in forecasts:
+        own = spans[r.series_id]
+        assert own.lo - 0.1 * (own.hi - own.lo) <= r.predicted_close_next_week <= own.hi + 0.1 * (own.hi - own.lo)
+
+
+def test_trailing_scores_equal_scores_of_a_series_cut_short(spark):
+    bars = clean_weekly(spark, data_dir("sf0.01"))
+    series = bars.groupBy("series_id").count().orderBy(F.desc("count")).first()[0]
+    bars = bars.where(F.col("series_id") == series).cache()
+    times = [r.ts for r in bars.select("ts").orderBy("ts").collect()]
+    trailing = {r.ts: r for r in rg.trailing_regime_scores(bars).collect()}
+    for at in (60, 150, 333, len(times) - 1):
+        cut = bars.where(F.col("ts").between(times[max(at - 100, 0)], times[at]))
+        last = rg.regime_scores(cut).where(F.col("ts") == times[at]).first()
+        assert (trailing[times[at]].bull_score, trailing[times[at]].bear_score) == (last.bull_score, last.bear_score)

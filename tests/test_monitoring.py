@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
 
 import pytest
 from pyspark.sql import functions as F
 
 from barwise.functions.columns import hour_start, week_start
 from barwise.operators import monitoring as mon
-from barwise.plans import market, monitoring
+from barwise.plans import market, monitoring, signals
 from support import data_dir
 
 WEEK = dt.datetime(2025, 1, 6, tzinfo=dt.timezone.utc)
@@ -90,3 +91,24 @@ def test_regime_table_agrees_with_its_parts(spark, tables):
                 assert r.bb_width is None
             if len(closes) > 26 and closes[-27]:
                 assert r.momentum_26 == pytest.approx(r.close / closes[-27] - 1)
+
+
+def test_choice_of_configuration_uses_the_year_before_only(spark):
+    folder = data_dir("sf0.001")
+    results = {}
+    for year in range(2020, 2027):
+        for r in signals.vote_ledger(spark, folder, year).collect():
+            pnl = r.pnl_pct if r.should_trade and r.pnl_pct is not None and math.isfinite(r.pnl_pct) else 0.0
+            total, trades, right = results.setdefault((r.series_id, year), {}).get(r.config_id, (0.0, 0, 0))
+            results[r.series_id, year][r.config_id] = (total + pnl, trades + r.should_trade, right + bool(r.correct))
+    found = {(r.series_id, r.test_year): r for r in monitoring.config_choice_test(spark, folder).collect()}
+    wanted = {(s, y) for s, y in results if sum(t for _, t, _ in results.get((s, y - 1), {}).values())}
+    assert set(found) == wanted and wanted
+    for (series, year), r in found.items():
+        past, now = results[series, year - 1], results[series, year]
+        chosen = min(past, key=lambda c: (-round(past[c][0], 6), c))
+        total, trades, right = now[chosen]
+        assert (r.chosen, r.n_trades) == (chosen, trades) and r.pnl_pct == pytest.approx(total, abs=1e-5)
+        assert r.accuracy == (pytest.approx(right / trades) if trades else None)
+        assert r.best_pnl_pct == pytest.approx(max(t for t, _, _ in now.values()), abs=1e-5)
+        assert r.chosen_rank == 1 + sum(round(t, 6) > round(total, 6) for t, _, _ in now.values())
