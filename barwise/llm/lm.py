@@ -34,6 +34,7 @@ ENDINGS = 256  # classes of words by their ending; those of frequent words follo
 CLASSES = 512
 END = np.uint64(0)  # stands for the end of a text; class 0 is its own
 PIECE = 4 << 20
+READ = 1 << 20  # bytes that are hashed at a time
 GROUP = 1 << 19  # triples that one task trains on at a time, about
 
 
@@ -65,10 +66,12 @@ def _read(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     piece = TaskContext.get().partitionId() << 32
     for batch in batches:
-        for row, data, offsets in pieces(batch.column("text"), PIECE):
+        for row, _, offsets in pieces(batch.column("text"), PIECE):
             n = len(offsets) - 1
             held_out = batch.column("held_out").slice(row, n)
-            words, kinds, before = _read(data, offsets)
+            read = [_read(*part) for _, *part in pieces(batch.column("text").slice(row, n), READ)]
+            words, kinds = (np.concatenate([r[k] for r in read]) for k in (0, 1))
+            before = np.concatenate([[0], np.cumsum(np.concatenate([np.diff(r[2]) for r in read]))])
             distinct, first, index = np.unique(words, return_index=True, return_inverse=True)
             trained = np.repeat(~held_out.to_numpy(zero_copy_only=False), np.diff(before))
             counts = np.bincount(index[trained], minlength=len(distinct))
@@ -190,6 +193,15 @@ class Vectors:
         return [*self.places, self.bias, *self.squares]
 
 
+def _by_class(classes: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """The sum of the rows of each class."""
+    order = np.argsort(classes, kind="stable")
+    found, first = np.unique(classes[order], return_index=True)
+    total = np.zeros((CLASSES, rows.shape[1]))
+    total[found] = np.add.reduceat(rows[order], first)
+    return total
+
+
 def one_pass(start: Vectors, triples: np.ndarray, weights: np.ndarray, shares: np.ndarray, noise: int, rate: float,
              rng: np.random.Generator) -> Vectors:
     """Noise-contrastive estimation: tell each next class from ``noise`` classes drawn by their ``shares``.
@@ -197,7 +209,7 @@ def one_pass(start: Vectors, triples: np.ndarray, weights: np.ndarray, shares: n
     Every triple is met once and counts by its weight.
     """
     vectors, bias, squares = [v.copy() for v in start.places], start.bias.copy(), [s.copy() for s in start.squares]
-    log_noise, onto = np.log(noise * shares), np.eye(CLASSES)
+    log_noise = np.log(noise * shares)
     weights = weights / weights.mean()
     order = rng.permutation(len(triples))
     for at in range(0, len(order), 1024):
@@ -209,7 +221,7 @@ def one_pass(start: Vectors, triples: np.ndarray, weights: np.ndarray, shares: n
         true = weight * (1 / (1 + np.exp(-((context * vectors[2][w]).sum(1) + bias[w] - log_noise[w]))) - 1)
         false = weight[:, None] / (1 + np.exp(-(context @ vectors[2][drawn].T + bias[drawn] - log_noise[drawn])))
         back = true[:, None] * vectors[2][w] + false @ vectors[2][drawn]
-        steps = [onto[f].T @ back, onto[n].T @ back, onto[w].T @ (true[:, None] * context) + onto[drawn].T @ (false.T @ context)]
+        steps = [_by_class(f, back), _by_class(n, back), _by_class(w, true[:, None] * context) + _by_class(drawn, false.T @ context)]
         for v, s, g in zip(vectors, squares, steps):
             s += (g**2).mean(1, keepdims=True)
             v -= rate * g / np.sqrt(s)
