@@ -323,8 +323,8 @@ def score_texts(docs: DataFrame, seed: int = 11) -> DataFrame:
         types[r["kind"]] -= 1
     rename = _own_classes(np.array([r["word"] for r in top], np.int64).view(np.uint64))
 
-    packed.select("held_out", "before", "tokens", "words", "kinds").mapInArrow(
-        rename, "held_out array<boolean>, before binary, tokens binary, kinds binary").mapInArrow(_triples, "triple int, n long") \
+    # both steps in one worker: each task would hold two otherwise
+    packed.select("held_out", "before", "tokens", "words", "kinds").mapInArrow(lambda batches: _triples(rename(batches)), "triple int, n long") \
         .groupBy("triple").agg(F.sum("n").alias("n")).write.parquet(f"{folder}/counts")
     model = train(spark.read.parquet(f"{folder}/counts"), tokens.astype(float), folder, seed=seed)
     shared = spark.sparkContext.broadcast((model, tokens, types))
