@@ -224,6 +224,34 @@ def test_near_copies_equal_brute_force(spark):
     assert [found[i].n_shingles for i in range(len(texts))] == [len(s) for s in sets]
 
 
+def test_a_large_family_of_near_copies_equals_brute_force(spark):
+    # copies with up to nine words changed: some are similar to the text they stem from, some only to others, some to none
+    draw, base = random.Random(8), _words(7, 150)
+    texts = []
+    for _ in range(1000):
+        words = list(base)
+        for _ in range(draw.randint(0, 9)):
+            words[draw.randrange(150)] = draw.choice(base)
+        texts.append(words)
+    sets = [frozenset(hash(tuple(w[i : i + 4])) for i in range(len(w) - 3)) for w in texts]
+    root = list(range(len(texts)))
+
+    def top(i):
+        while root[i] != i:
+            i = root[i]
+        return i
+
+    for a in range(len(texts)):
+        for b in range(a):
+            if top(a) != top(b):
+                shared = len(sets[a] & sets[b])
+                if 100 * shared >= 80 * (len(sets[a]) + len(sets[b]) - shared):
+                    root[max(top(a), top(b))] = min(top(a), top(b))
+    found = {r.doc_id: r.component_id for r in near.link_near_copies(_docs(spark, [" ".join(w) for w in texts]), 4).collect()}
+    assert [found[i] for i in range(len(texts))] == [top(i) for i in range(len(texts))]
+    assert 10 < len(set(found.values())) < 900
+
+
 def test_language_model_counts_and_sums(spark):
     texts = [" ".join(_words(i, 40, "abc")) for i in range(30)] + [None]
     docs = _docs(spark, texts).selectExpr("doc_id", "text", "doc_id % 5 = 0 as held_out")
