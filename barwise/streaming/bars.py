@@ -21,6 +21,7 @@ from barwise.streaming.intake import first_deliveries, overwrite_partitions, run
 
 LATENESS = "72 hours"
 REPAIR = -1  # stands for the batch of rows that came too late for the stream
+FILES_PER_PART = 4
 
 
 @dataclass(frozen=True)
@@ -45,10 +46,15 @@ HOURS = BarStream((SERIES, TS), "ingest_seq", lambda ts: F.to_date(week_start(ts
 TRADES = BarStream(("trade_id", TS), "received_at", F.to_date, tick_ohlcv_bars, 3600)
 
 
+def _by_part(rows: DataFrame, kind: BarStream) -> DataFrame:
+    """Adds each row's ``part`` and brings a part's rows to a few tasks, so it gets a few files and not one from every task."""
+    return rows.withColumn("part", kind.part(TS)).repartition("part", F.pmod(F.xxhash64(TS, SERIES), F.lit(FILES_PER_PART)))
+
+
 def _keep(rows: DataFrame, root: str, kind: BarStream, batch: int) -> None:
     """Store a batch's rows and build the bars of their parts again."""
     spark = rows.sparkSession
-    rows = rows.withColumns({"part": kind.part(TS), "batch": F.lit(batch)}).persist()
+    rows = _by_part(rows, kind).withColumn("batch", F.lit(batch)).persist()
     try:
         parts = [r["part"] for r in rows.select("part").distinct().collect()]  # weeks or days: bounded by the calendar
         if not parts:
@@ -60,7 +66,7 @@ def _keep(rows: DataFrame, root: str, kind: BarStream, batch: int) -> None:
     finally:
         rows.unpersist()
     touched = spark.read.parquet(f"{root}/rows").where(F.col("part").isin(parts)).drop("part", "batch")
-    overwrite_partitions(kind.build(kind.first(touched)).withColumn("part", kind.part(TS)), f"{root}/bars", ["part"])
+    overwrite_partitions(_by_part(kind.build(kind.first(touched)), kind), f"{root}/bars", ["part"])
 
 
 def bar_stream_job(stream: DataFrame, root: str, checkpoint: str, kind: BarStream, lateness: str = LATENESS) -> None:
