@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+import threading
 
-from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.classification import DecisionTreeClassifier, GBTClassifier
 from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from barwise.operators import models as md
 from barwise.operators import regime as rg
+from barwise.operators import training
 from barwise.plans import models
 from barwise.plans.market import clean_weekly
 from support import data_dir
@@ -75,6 +77,27 @@ def test_model_jobs_report_and_vote_on_every_series(spark, monkeypatch):
     assert all(r.confidence == max(r.p_up, 1 - r.p_up) for r in votes)
 
 
+def test_the_three_classifiers_are_fitted_side_by_side(spark, monkeypatch):
+    class Waiting(DecisionTreeClassifier):
+        """Fits only once all three have begun."""
+
+        begun = threading.Barrier(3, timeout=60)
+
+        def fit(self, rows):
+            self.begun.wait()
+            return super().fit(rows)
+
+    monkeypatch.setattr(md, "classifiers", lambda: {name: Waiting(maxDepth=2) for name in ("boost_a", "boost_b", "forest")})
+    assert {r.model for r in models.model_votes(spark, data_dir("sf0.001")).select("model").distinct().collect()} == {"boost_a", "boost_b", "forest"}
+
+
+def test_training_rows_keep_all_cores_busy():
+    assert training.fit_partitions(150_000, 12) == 12
+    assert training.fit_partitions(150_000, 12, fits=3) == 4
+    assert training.fit_partitions(2_000, 12) == training.fit_partitions(150_000, 4, fits=8) == 1
+    assert training.fit_partitions(4_000_000, 12) == 20
+
+
 def test_close_forecast_is_in_price_units(spark, monkeypatch):
     fit = md.close_regressor
     monkeypatch.setattr(md, "close_regressor", lambda: fit().setMaxIter(3))
