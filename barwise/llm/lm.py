@@ -36,6 +36,7 @@ END = np.uint64(0)  # stands for the end of a text; class 0 is its own
 PIECE = 4 << 20
 READ = 1 << 20  # bytes that are hashed at a time
 GROUP = 1 << 19  # triples that one task trains on at a time, about
+STEP = 1 << 16  # tokens whose vectors are gathered at a time
 
 
 @dataclass
@@ -49,8 +50,11 @@ class ClassModel:
     normaliser: np.ndarray  # log of the sum over classes, for each pair of context classes
 
     def log_probability(self, far: np.ndarray, near: np.ndarray, word: np.ndarray) -> np.ndarray:
-        context = self.far[far] + self.near[near]
-        return np.einsum("ij,ij->i", context, self.next[word]) + self.bias[word] - self.normaliser[far, near]
+        found = np.empty(len(word), self.bias.dtype)
+        for at in range(0, len(word), STEP):
+            f, n, w = (x[at : at + STEP] for x in (far, near, word))
+            found[at : at + STEP] = np.einsum("ij,ij->i", self.far[f] + self.near[n], self.next[w]) + self.bias[w] - self.normaliser[f, n]
+        return found
 
 
 def _read(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -7,7 +7,9 @@ import hashlib
 import math
 import os
 import random
+import tracemalloc
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -199,8 +201,6 @@ def test_unigram_counts_equal_plain_dynamic_programming():
 
 
 def test_rules_find_a_planted_threshold(spark):
-    import numpy as np
-
     x, y = np.random.default_rng(0).random((2, 600))
     learned = rules.learn_rules({"symbols_per_word": x, "capitals": y}, (x > 0.7) & (y < 0.5))
     held = np.any([r.covers({"symbols_per_word": x, "capitals": y}) for r in learned], axis=0)
@@ -319,3 +319,16 @@ def test_columns_of_any_name_pass_through(spark):
                   language.predict(docs, model), bpe.encode_documents(docs, path)):
         rows = found.collect()
         assert rows and all(r[c] == r.doc_id + 10 for r in rows for c in clash)
+
+
+def test_token_probabilities_need_little_memory():
+    n = 1 << 20
+    model = lm.ClassModel(*[np.ones((lm.CLASSES, 16), np.float32)] * 3, np.ones(lm.CLASSES, np.float32), np.zeros((lm.CLASSES, lm.CLASSES), np.float32))
+    kinds = np.arange(n, dtype=np.int16) % lm.CLASSES
+    tracemalloc.start()
+    try:
+        found = model.log_probability(kinds, kinds, kinds)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert len(found) == n and (found == 33).all() and peak < 40 << 20
