@@ -15,8 +15,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barwise.functions.columns import BAR_COLUMNS, SERIES, TS, nan_to_null, week_start
-from barwise.operators.bars import first_delivery, resample_ohlcv, tick_ohlcv_bars
+from barwise.functions.columns import SERIES, TS, week_start
+from barwise.operators.bars import build_weekly_bars, first_delivery, tick_ohlcv_bars
 from barwise.streaming.intake import first_deliveries, overwrite_partitions, run_available
 
 LATENESS = "72 hours"
@@ -26,24 +26,26 @@ FILES_PER_PART = 4
 
 @dataclass(frozen=True)
 class BarStream:
-    """Rows kept once for each key, and the bars built from them."""
+    """Rows kept once for each key, and the bars built from them.
+
+    ``build`` takes rows with repeated keys. All deliveries of a key are alike in ``alike``; Spark aggregates text by
+    sorting, so such columns are grouped by instead.
+    """
 
     keys: tuple[str, ...]
     order: str
     part: Callable[[str], Column]
     build: Callable[[DataFrame], DataFrame]
     bar_seconds: int
+    alike: tuple[str, ...] = ()
 
     def first(self, rows: DataFrame) -> DataFrame:
-        return first_delivery(rows, list(self.keys), F.col(self.order), [c for c in rows.columns if c not in self.keys])
-
+        same = [*self.keys, *self.alike]
+        return first_delivery(rows, same, F.col(self.order), [c for c in rows.columns if c not in same])
 
-def _weekly(rows: DataFrame) -> DataFrame:
-    return resample_ohlcv(rows.withColumns({c: nan_to_null(c) for c in BAR_COLUMNS}))
 
-
-HOURS = BarStream((SERIES, TS), "ingest_seq", lambda ts: F.to_date(week_start(ts)), _weekly, 7 * 86400)
-TRADES = BarStream(("trade_id", TS), "received_at", F.to_date, tick_ohlcv_bars, 3600)
+HOURS = BarStream((SERIES, TS), "ingest_seq", lambda ts: F.to_date(week_start(ts)), build_weekly_bars, 7 * 86400)
+TRADES = BarStream(("trade_id", TS), "received_at", F.to_date, tick_ohlcv_bars, 3600, (SERIES, "side"))
 
 
 def _by_part(rows: DataFrame, kind: BarStream) -> DataFrame:
@@ -51,9 +53,11 @@ def _by_part(rows: DataFrame, kind: BarStream) -> DataFrame:
     return rows.withColumn("part", kind.part(TS)).repartition("part", F.pmod(F.xxhash64(TS, SERIES), F.lit(FILES_PER_PART)))
 
 
-def _keep(rows: DataFrame, root: str, kind: BarStream, batch: int) -> None:
-    """Store a batch's rows and build the bars of their parts again."""
-    spark = rows.sparkSession
+def _keep(spark: SparkSession, rows: DataFrame, root: str, kind: BarStream, batch: int) -> None:
+    """Store a batch's rows and build the bars of their parts again.
+
+    The session of a micro-batch plans without adaptive execution, so stored rows are read by ``spark``, the caller's.
+    """
     rows = _by_part(rows, kind).withColumn("batch", F.lit(batch)).persist()
     try:
         parts = [r["part"] for r in rows.select("part").distinct().collect()]  # weeks or days: bounded by the calendar
@@ -66,19 +70,19 @@ def _keep(rows: DataFrame, root: str, kind: BarStream, batch: int) -> None:
     finally:
         rows.unpersist()
     touched = spark.read.parquet(f"{root}/rows").where(F.col("part").isin(parts)).drop("part", "batch")
-    overwrite_partitions(_by_part(kind.build(kind.first(touched)), kind), f"{root}/bars", ["part"])
+    overwrite_partitions(_by_part(kind.build(touched), kind), f"{root}/bars", ["part"])
 
 
 def bar_stream_job(stream: DataFrame, root: str, checkpoint: str, kind: BarStream, lateness: str = LATENESS) -> None:
     """Keep the first delivery of each key of the stream under ``root``, and the bars built from them current."""
-    first = first_deliveries(stream, list(kind.keys), F.col(kind.order), lateness)
-    run_available(first, lambda batch, number: _keep(batch, root, kind, number), checkpoint)
+    first = first_deliveries(stream, [*kind.keys, *kind.alike], F.col(kind.order), lateness)
+    run_available(first, lambda batch, number: _keep(stream.sparkSession, batch, root, kind, number), checkpoint)
 
 
 def repair(landed: DataFrame, root: str, kind: BarStream) -> None:
     """Take in landed rows whose key the stream dropped as too late; running it again adds nothing."""
     kept = landed.sparkSession.read.parquet(f"{root}/rows").select(*kind.keys)
-    _keep(kind.first(landed).join(kept, list(kind.keys), "left_anti"), root, kind, REPAIR)
+    _keep(landed.sparkSession, kind.first(landed.join(kept, list(kind.keys), "left_anti")), root, kind, REPAIR)
 
 
 def kept_rows(spark: SparkSession, root: str, kind: BarStream) -> DataFrame:

@@ -22,7 +22,7 @@ def model_signal_job(stream: DataFrame, root: str, checkpoint: str, store: Model
     """Keep the graded signal of each series' newest bar current under ``root``."""
 
     def handle(batch: DataFrame, number: int) -> None:
-        spark = batch.sparkSession
+        spark = stream.sparkSession  # a micro-batch's own session plans without adaptive execution
         overwrite_partitions(batch.withColumn("batch", F.lit(number)), f"{root}/bars", ["batch"])
         if not path_exists(spark, f"{root}/bars/batch={number}"):
             return  # it brought no bars
