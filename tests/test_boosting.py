@@ -43,9 +43,14 @@ def test_large_sets_learn_the_same_signal_distributed(spark, monkeypatch):
     rows = _rows(spark)
     small = boosting.BoostedTrees(maxIter=5, maxDepth=2, minInstancesPerNode=5, subsamplingRate=0.8, featureRate=0.8, seed=1)
     assert isinstance(small.fit(rows), boosting.BoostedTreesModel) and _right(small.fit(rows), rows) > 0.95
-    monkeypatch.setattr(boosting, "ROWS_IN_A_TASK", 1000)
+    whole = small.copy({small.subsamplingRate: 1.0, small.featureRate: 1.0, small.maxIter: 25})
+    trees = whole.fit(rows).getOrDefault("trees")
+    monkeypatch.setattr(boosting, "ROWS_IN_A_TASK", 500)
+    largest = []
+    monkeypatch.setattr(boosting, "_boost", lambda *_: largest.append("all rows"))
     large = small.fit(rows)
-    assert not isinstance(large, boosting.BoostedTreesModel) and _right(large, rows) > 0.95
+    assert not largest and _right(large, rows) > 0.95
+    assert whole.fit(rows).getOrDefault("trees") == trees  # the same trees as from one task
 
 
 def test_bins_keep_rare_values_apart():
