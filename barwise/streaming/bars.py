@@ -1,6 +1,6 @@
 """Streaming bar jobs: hourly intake with weekly bars, trade intake with hourly bars.
 
-A micro-batch brings the first deliveries of its keys (see ``intake``). They are
+A micro-batch brings each delivery once (see ``intake``). Its rows are
 kept by calendar part, the week or day that they belong to, and the bars of the
 parts that the batch touched are built again from all kept rows of those parts.
 Both writes replace whole partitions, so a batch that is repeated after a
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from barwise.functions.columns import SERIES, TS, week_start
 from barwise.operators.bars import build_weekly_bars, first_delivery, tick_ohlcv_bars
-from barwise.streaming.intake import first_deliveries, overwrite_partitions, run_available
+from barwise.streaming.intake import each_delivery_once, overwrite_partitions, run_available
 
 LATENESS = "72 hours"
 REPAIR = -1  # stands for the batch of rows that came too late for the stream
@@ -26,7 +26,7 @@ FILES_PER_PART = 4
 
 @dataclass(frozen=True)
 class BarStream:
-    """Rows kept once for each key, and the bars built from them.
+    """Rows of which the first of each key counts, and the bars built from them.
 
     ``build`` takes rows with repeated keys. All deliveries of a key are alike in ``alike``; Spark aggregates text by
     sorting, so such columns are grouped by instead.
@@ -74,9 +74,9 @@ def _keep(spark: SparkSession, rows: DataFrame, root: str, kind: BarStream, batc
 
 
 def bar_stream_job(stream: DataFrame, root: str, checkpoint: str, kind: BarStream, lateness: str = LATENESS) -> None:
-    """Keep the first delivery of each key of the stream under ``root``, and the bars built from them current."""
-    first = first_deliveries(stream, [*kind.keys, *kind.alike], F.col(kind.order), lateness)
-    run_available(first, lambda batch, number: _keep(stream.sparkSession, batch, root, kind, number), checkpoint)
+    """Keep each delivery of the stream once under ``root``, and the bars built from the first of each key current."""
+    rows = each_delivery_once(stream, list(kind.keys), kind.order, lateness)
+    run_available(rows, lambda batch, number: _keep(stream.sparkSession, batch, root, kind, number), checkpoint)
 
 
 def repair(landed: DataFrame, root: str, kind: BarStream) -> None:

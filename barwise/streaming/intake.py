@@ -1,9 +1,9 @@
 """First deliveries of a stream, and micro-batches written so that a replay changes nothing.
 
-Rows arrive in delivery order, and the first delivery of a key counts. Which keys
-have come is Spark's own keyed state, with Spark's watermark: keys older than the
-lateness bound leave the state, and rows that come later still are dropped by the
-stream. A plain batch job takes those in from the landed files.
+Rows arrive in delivery order, and the first delivery of a key counts. What has
+come is Spark's own keyed state. With a lateness bound, Spark's watermark removes
+older rows from the state and drops rows that come later still; a plain batch job
+takes those in from the landed files.
 """
 
 from __future__ import annotations
@@ -16,13 +16,17 @@ from barwise.functions.columns import TS
 from barwise.operators.bars import first_delivery
 
 
-def first_deliveries(stream: DataFrame, keys: list[str], order: str | Column, lateness: str | None = None) -> DataFrame:
-    """The first delivery of each key, sent again unchanged when copies or revisions of it arrive.
+def first_deliveries(stream: DataFrame, keys: list[str], order: str | Column) -> DataFrame:
+    """The first delivery of each key, sent again unchanged when copies or revisions of it arrive."""
+    return first_delivery(stream, keys, order, [c for c in stream.columns if c not in keys])
 
-    ``keys`` must hold ``ts`` if ``lateness`` is given; without it every key stays in the state.
+
+def each_delivery_once(stream: DataFrame, keys: list[str], order: str, lateness: str) -> DataFrame:
+    """Rows without their copies, which have the same ``keys``, ``ts`` among them, and ``order``.
+
+    Revisions are sent too, so the reader takes the first row of a key. The state holds no other columns.
     """
-    rows = stream.withWatermark(TS, lateness) if lateness else stream
-    return first_delivery(rows, keys, order, [c for c in stream.columns if c not in keys])
+    return stream.withWatermark(TS, lateness).dropDuplicates([*keys, order])
 
 
 def overwrite_partitions(df: DataFrame, path: str, partitions: list[str]) -> None:

@@ -37,3 +37,15 @@ def test_trades_are_kept_once_by_hashing_and_bars_built_adaptively(spark, tmp_pa
     assert sorted(kept, key=lambda r: r.trade_id) == sorted(first, key=lambda r: r.trade_id) and len(kept) == 300
     built = spark.read.parquet(f"{root}/bars").drop("part")
     assert sorted(map(str, built.collect())) == sorted(map(str, bars.TRADES.build(trades).select(built.columns).collect()))
+
+
+def test_copies_that_arrive_later_are_not_stored_again(spark, tmp_path):
+    root = str(tmp_path)  # made-up trades, all of them delivered twice
+    trades = spark.range(20).select(
+        F.col("id").alias("trade_id"), F.lit("S").alias("series_id"), F.timestamp_seconds(2_600_000 + F.col("id")).alias("ts"),
+        F.lit(1.0).alias("price"), F.lit(1.0).alias("qty"), F.lit("buy").alias("side"), F.timestamp_seconds(2_600_100 + F.col("id")).alias("received_at"))
+    for delivery in (0, 1):
+        trades.write.parquet(f"{root}/landing/slice={delivery}")
+        stream = spark.readStream.schema(trades.schema).option("recursiveFileLookup", "true").parquet(f"{root}/landing")
+        bars.bar_stream_job(stream, root, f"{root}/checkpoint", bars.TRADES)
+    assert spark.read.parquet(f"{root}/rows").count() == 20
